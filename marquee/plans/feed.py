@@ -207,6 +207,6 @@ WITH d AS (SELECT user_id, CAST(timezone('UTC', ts) AS DATE) AS day FROM film_ra
      firsts AS (SELECT user_id, min(day) AS day FROM d GROUP BY user_id),
      new_users AS (SELECT day, count(*) AS n_new_users FROM firsts GROUP BY day)
 SELECT p.day, p.n_ratings, coalesce(n.n_new_users, 0) AS n_new_users,
-       sum(coalesce(n.n_new_users, 0)) OVER (ORDER BY p.day) AS cum_users
+       CAST(sum(coalesce(n.n_new_users, 0)) OVER (ORDER BY p.day) AS BIGINT) AS cum_users
 FROM per_day p LEFT JOIN new_users n USING (day)
 """
