@@ -40,14 +40,18 @@ def strip_title_year(c: Column | str) -> Column:
 
 
 def split_fields(c: Column | str, sep: str = "::") -> Column:
-    """Split a delimited line into trimmed text fields, keeping empty fields."""
+    """Split a delimited line into its raw fields, keeping empty ones; read them with ``field``.
+
+    Fields are trimmed one by one as they are read, rather than with a ``transform`` lambda over
+    the whole array, which is evaluated outside generated code and costs far more per row.
+    """
     pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
-    return F.transform(F.split(_col(c), pattern, -1), trim_control)
+    return F.split(_col(c), pattern, -1)
 
 
 def field(fields: Column, index: int) -> Column:
-    """Field ``index`` (0-based) of a split line, or null when the line is shorter."""
-    return F.get(fields, index)
+    """Field ``index`` (0-based) of a split line, trimmed, or null when the line is shorter."""
+    return trim_control(F.get(fields, index))
 
 
 def is_whole_number(c: Column | str, type_name: str = "bigint") -> Column:

@@ -18,7 +18,6 @@ from marquee.operators.ranking import rank_at_most, top_k
 from marquee.operators.union import tagged_union
 from marquee.plans.duckdb_sql import ctrim, user_counts
 from marquee.plans.jobs import Run
-from marquee.session import materialize
 from marquee.sources.lookup import lookup_value
 from marquee.sources.sinks import write_table, write_tsv
 from marquee.sources.tables import Tables
@@ -162,7 +161,7 @@ def top_raters_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: s
     run = Run(spark, "top_raters", out_dir)
     write_table(top_rating_counts(t.film_ratings, k), run.path("top_counts"))
     top = spark.read.parquet(run.path("top_counts"))
-    return run.export(top_raters(t.film_ratings, t.members, k, top=top))
+    return run.export(top_raters(t.film_ratings, t.members, k, top=top), ordered=True)
 
 
 def top_raters_with_ties_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
@@ -172,7 +171,7 @@ def top_raters_with_ties_job(spark: SparkSession, tables_dir: str, k: int = 10,
 
 def top_raters_by_profile_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return Run(spark, "top_raters_by_profile", out_dir).export(top_raters_by_profile(t.film_ratings, t.members, k))
+    return Run(spark, "top_raters_by_profile", out_dir).export(top_raters_by_profile(t.film_ratings, t.members, k), ordered=True)
 
 
 def enrich_with_lookup_job(spark: SparkSession, tables_dir: str, n: int = 100, out_dir: str | None = None) -> DataFrame:

@@ -142,7 +142,7 @@ def cohort_raters_per_movie(ratings: DataFrame, members: DataFrame) -> DataFrame
 
 
 def cohort_users_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    return Run(spark, "cohort_users", out_dir).export(cohort_users(Tables(spark, tables_dir).members))
+    return Run(spark, "cohort_users", out_dir).export(cohort_users(Tables(spark, tables_dir).members), ordered=True)
 
 
 def number_cohort_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def cohort_movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str
     t = Tables(spark, tables_dir)
     run = Run(spark, "cohort_movies_in_band", out_dir)
     rows = run.intermediate(cohort_ratings(t.film_ratings, t.members), "cohort_ratings", COHORT_RATINGS)
-    return run.export(movies_in_band_from(rows, t.films))
+    return run.export(movies_in_band_from(rows, t.films), ordered=True)
 
 
 def cohort_movies_in_band_by_occupation_job(spark: SparkSession, tables_dir: str, occupation: str = "7") -> DataFrame:
@@ -173,7 +173,7 @@ def cohort_movies_in_band_by_occupation_job(spark: SparkSession, tables_dir: str
 
 def movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return Run(spark, "movies_in_band", out_dir).export(movies_in_band(t.film_ratings, t.films))
+    return Run(spark, "movies_in_band", out_dir).export(movies_in_band(t.film_ratings, t.films), ordered=True)
 
 
 def movies_in_band_seen_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,7 +183,7 @@ def movies_in_band_seen_by_cohort_job(spark: SparkSession, tables_dir: str, out_
     write_tsv(number_cohort_users(t.members).orderBy("seq"), run.path("cohort_numbered"))
     write_tsv(genre_films_numbered(t.films).orderBy("movie_id"), run.path("genre_films_running"))
     write_tsv(band_summary(t.film_ratings, t.members, t.films), run.path("sizes"))
-    return run.export(movies_in_band_seen_by_cohort(t.film_ratings, t.members, t.films))
+    return run.export(movies_in_band_seen_by_cohort(t.film_ratings, t.members, t.films), ordered=True)
 
 
 def band_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

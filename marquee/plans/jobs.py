@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.session import materialize, new_run_folder
-from marquee.sources.sinks import write_tsv
+from marquee.session import new_run_folder
+from marquee.sources.sinks import write_table, write_tsv
 from marquee.sources.text import read_tsv
 
+POSITION = "_position"
+
 
 class Run:
     """Output folders of one job run; a new folder unless the caller names one."""
@@ -20,9 +23,20 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def export(self, df: DataFrame, name: str = "output") -> DataFrame:
-        """Compute ``df`` once, write it as tab-separated text, and return the computed rows."""
-        done = materialize(df)
+    def export(self, df: DataFrame, name: str = "output", ordered: bool = False) -> DataFrame:
+        """Compute ``df`` once into a Parquet table, write that as tab-separated text, return it.
+
+        The written table cuts the lineage: the text export and the caller both read it, so the
+        query runs once, and a lost executor costs a re-read rather than a re-run. For a sorted
+        result each row keeps its position, taken right after the sort, and the read-back is
+        sorted by it again.
+        """
+        if ordered:
+            df = df.withColumn(POSITION, F.monotonically_increasing_id())
+        write_table(df, self.path(name + "_table"))
+        done = self.spark.read.parquet(self.path(name + "_table"))
+        if ordered:
+            done = done.orderBy(POSITION).drop(POSITION)
         write_tsv(done, self.path(name))
         return done
 

@@ -90,17 +90,17 @@ def _means_via_table(run: Run, spark: SparkSession, tables_dir: str) -> DataFram
 
 def avg_age_by_zip_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     run = Run(spark, "avg_age_by_zip", out_dir)
-    return run.export(avg_age_by_zip(_means_via_table(run, spark, tables_dir)))
+    return run.export(avg_age_by_zip(_means_via_table(run, spark, tables_dir)), ordered=True)
 
 
 def zips_by_avg_age_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     run = Run(spark, "zips_by_avg_age", out_dir)
-    return run.export(zips_by_avg_age(_means_via_table(run, spark, tables_dir)))
+    return run.export(zips_by_avg_age(_means_via_table(run, spark, tables_dir)), ordered=True)
 
 
 def youngest_zip_groups_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     run = Run(spark, "youngest_zip_groups", out_dir)
-    return run.export(youngest_zip_groups(_means_via_table(run, spark, tables_dir), k))
+    return run.export(youngest_zip_groups(_means_via_table(run, spark, tables_dir), k), ordered=True)
 
 
 def youngest_zips_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -56,12 +56,3 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{checkpoint_root(spark)}/marquee-runs/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
-
-def materialize(df):
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
-
-    The result is computed once, so a job that both writes and returns a table does not
-    evaluate it twice, and recovery after an executor loss restarts from the checkpoint.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import is_blank, split_fields
+from marquee.functions.text import field, is_blank, split_fields
 
 
 def _typed(fields, schema: T.StructType, strict: bool, required: list[str] | None):
     cols = []
     for i, f in enumerate(schema.fields):
-        raw = F.get(fields, i)
+        raw = field(fields, i)
         if strict:
             raw = F.when(
                 raw.isNull() & F.lit(f.name in (required or [s.name for s in schema.fields])),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_list, prose, prose_reversed, prose_rotated
 from marquee.functions.members import equals_ignore_case
-from marquee.functions.text import is_decimal_number, is_whole_number, split_fields, strip_title_year, trim_control
+from marquee.functions.text import field, is_decimal_number, is_whole_number, split_fields, strip_title_year, trim_control
 
 TITLES = [
     ("Red Kite (1995)", "Red Kite"),
@@ -77,8 +77,10 @@ def test_number_checks(spark, text, whole, decimal):
     assert (r.w, r.d) == (whole, decimal)
 
 
-def test_split_fields_trims_each_field_and_keeps_empty_ones(spark):
-    r = one_column(spark, [" 1 :: 2::::4\r"]).select(split_fields("v").alias("f")).first()
-    assert r.f == ["1", "2", "", "4"]
-    r = one_column(spark, ["a\tb\t"]).select(split_fields(F.col("v"), "\t").alias("f")).first()
-    assert r.f == ["a", "b", ""]
+def test_fields_are_trimmed_and_empty_ones_kept(spark):
+    parts = split_fields("v")
+    r = one_column(spark, [" 1 :: 2::::4\r"]).select(F.size(parts).alias("n"), *[field(parts, i).alias(f"f{i}") for i in range(5)]).first()
+    assert tuple(r) == (4, "1", "2", "", "4", None)
+    tabs = split_fields(F.col("v"), "\t")
+    r = one_column(spark, ["a\tb\t"]).select(F.size(tabs).alias("n"), field(tabs, 1).alias("b")).first()
+    assert (r.n, r.b) == (3, "b")
