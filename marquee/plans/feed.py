@@ -9,7 +9,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.operators.sketches import approx_distinct, approx_median
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
-from marquee.sources.feed import classify_rating_lines, parse_rating_feed, strict_ratings
+from marquee.sources.feed import classify_rating_lines, parse_rating_feed, sorted_rating_feed, strict_ratings
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import Tables
 from marquee.sources.versioned import VersionedTable
@@ -110,12 +110,20 @@ def approx_median_rating_per_movie(ratings: DataFrame) -> DataFrame:
 
 
 def parse_rating_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every line; write the quarantine table and the parsed ratings table."""
+    """Validate every line in one pass, writing ``status=valid`` ratings and ``status=quarantine`` lines.
+
+    Both tables come from a single scan and de-duplication of the feed, written as one table
+    partitioned by status; the ratings are read back from their partition.
+    """
     lines = Tables(spark, tables_dir).rating_lines
     run = Run(spark, "parse_rating_lines", out_dir)
-    write_table(quarantine_rating_lines(lines), run.path("quarantine"))
-    write_table(parse_rating_lines(lines), run.path("ratings"))
-    return spark.read.parquet(run.path("ratings"))
+    sorted_rating_feed(lines).write.partitionBy("status").mode("errorifexists").parquet(run.path("feed"))
+    return spark.read.parquet(run.path("feed") + "/status=valid").select(*PARSED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The quarantined lines written by ``parse_rating_lines_job``."""
+    return spark.read.parquet(feed_dir + "/status=quarantine").select("file", "line_no", "line", "reason")
 
 
 def quarantine_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

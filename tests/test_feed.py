@@ -119,3 +119,14 @@ def test_upsert_members(spark):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, out.collect()), key=repr)
     reasons = {r.line_no: r.reason for r in members.quarantine_member_lines(lines).collect()}
     assert reasons == {4: "too_few_fields", 5: "bad_user_id", 6: "bad_age"}
+
+
+def test_one_pass_job_writes_both_tables(spark, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(RATING_LINES, FEED_LINES).write.parquet(str(folder / "rating_lines.parquet"))
+    out = tmp_path / "out"
+    got = feed.parse_rating_lines_job(spark, str(folder), out_dir=str(out))
+    assert got.count() == 4
+    bad = feed.read_quarantine(spark, str(out / "feed"))
+    assert sorted(r.line_no for r in bad.collect()) == [3, 3, 4, 5, 6]
