@@ -16,9 +16,17 @@ def broadcast_if_small(side: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(side) if n <= max_rows else side
 
 
-def bounded_broadcast(side: DataFrame) -> DataFrame:
-    """Broadcast a side whose size is bounded by construction, such as a top-k result."""
-    return F.broadcast(side)
+# Largest row bound for which a side is broadcast on the strength of its construction alone.
+MAX_BOUNDED_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a side whose row count cannot exceed ``max_rows``, such as a top-k result.
+
+    The bound comes from how the side is built (a ``limit(k)``), so no count is needed. Above
+    ``MAX_BOUNDED_BROADCAST_ROWS`` the side is left to the planner.
+    """
+    return F.broadcast(side) if max_rows <= MAX_BOUNDED_BROADCAST_ROWS else side
 
 
 def semi_join(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:

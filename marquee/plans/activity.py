@@ -65,8 +65,8 @@ def top_rating_counts(ratings: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- top raters
 
 
-def _with_profile(top: DataFrame, members: DataFrame, broadcast: bool) -> DataFrame:
-    side = bounded_broadcast(top) if broadcast else top
+def _with_profile(top: DataFrame, members: DataFrame, bound: int | None) -> DataFrame:
+    side = bounded_broadcast(top, bound) if bound is not None else top
     m = members.select("user_id", "age", trim_control("gender").alias("gender"))
     return side.join(m, "user_id")
 
@@ -77,7 +77,7 @@ def top_raters(ratings: DataFrame, members: DataFrame, k: int = 10, top: DataFra
     Output (user_id, age, gender, n_ratings), highest count first, ties by user id as text.
     """
     top = top if top is not None else top_rating_counts(ratings, k)
-    joined = _with_profile(top, members, broadcast=True)
+    joined = _with_profile(top, members, bound=k)
     return joined.select("user_id", "age", "gender", "n_ratings").orderBy(
         F.col("n_ratings").desc(), F.col("user_id").cast("string")
     )
@@ -86,7 +86,7 @@ def top_raters(ratings: DataFrame, members: DataFrame, k: int = 10, top: DataFra
 def top_raters_with_ties(ratings: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:
     """Users whose count ranks within the top ``k`` (ties kept), joined to members afterwards."""
     ranked = rank_at_most(ratings_per_user(ratings), "n_ratings", k)
-    return _with_profile(ranked, members, broadcast=False).select("user_id", "gender", "age", "n_ratings")
+    return _with_profile(ranked, members, bound=None).select("user_id", "gender", "age", "n_ratings")
 
 
 def top_raters_by_profile(ratings: DataFrame, members: DataFrame, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ ratings are reduced to one row per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_list, prose, prose_reversed, prose_rotated
@@ -91,6 +91,27 @@ def movie_rating_stats(ratings: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+def rating_histogram_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per movie and rating value: the number of rows. An exact basis for medians and bands."""
+    return ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+
+
+def top_films_per_genre(ratings: DataFrame, films: DataFrame, k: int = 5, min_ratings: int = 20) -> DataFrame:
+    """Per genre item: the ``k`` films with the highest mean rating among those rated at least ``min_ratings`` times.
+
+    Ties rank by more ratings, then lower movie id. Ratings are reduced to one row per movie
+    first; the per-genre ranking is a window partitioned by genre whose ``rank <= k`` filter Spark
+    applies inside each task before the shuffle, so even a genre holding most films moves only
+    k rows per task.
+    """
+    stats = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+    items = films.select("movie_id", "title", F.explode(genre_list("genres")).alias("genre")).distinct()
+    rated = items.join(stats.where(F.col("n_ratings") >= F.lit(min_ratings)), "movie_id")
+    order = Window.partitionBy("genre").orderBy(F.col("avg_rating").desc(), F.col("n_ratings").desc(), F.col("movie_id"))
+    ranked = rated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= F.lit(k))
+    return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "n_ratings", "avg_rating")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -132,6 +153,15 @@ def genre_rating_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_stats(t.film_ratings, t.films)
 
 
+def rating_histogram_per_movie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_histogram_per_movie(Tables(spark, tables_dir).film_ratings)
+
+
+def top_films_per_genre_job(spark: SparkSession, tables_dir: str, k: int = 5, min_ratings: int = 20) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return top_films_per_genre(t.film_ratings, t.films, k, min_ratings)
+
+
 def movie_rating_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return movie_rating_stats(t.film_ratings, t.films)
@@ -181,3 +211,14 @@ SELECT f.movie_id, f.title, f.genres, s.total, s.n_ratings, s.avg_rating
 FROM films f JOIN (SELECT movie_id, sum(rating) AS total, count(*) AS n_ratings, avg(rating) AS avg_rating
                    FROM film_ratings GROUP BY movie_id) s USING (movie_id)
 """
+
+RATING_HISTOGRAM_PER_MOVIE_SQL = "SELECT movie_id, rating, count(*) AS n_ratings FROM film_ratings GROUP BY movie_id, rating"
+
+TOP_FILMS_PER_GENRE_SQL = f"""
+WITH s AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM film_ratings GROUP BY movie_id),
+     g AS (SELECT DISTINCT movie_id, title, unnest({_G}) AS genre FROM films),
+     r AS (SELECT g.genre, g.movie_id, g.title, s.n_ratings, s.avg_rating,
+                  row_number() OVER (PARTITION BY g.genre ORDER BY s.avg_rating DESC, s.n_ratings DESC, g.movie_id) AS rank
+           FROM g JOIN s USING (movie_id) WHERE s.n_ratings >= 20)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, n_ratings, avg_rating FROM r WHERE rank <= 5
+"""

@@ -98,6 +98,21 @@ def running_distinct_raters(ratings: DataFrame) -> DataFrame:
     )
 
 
+def utc_month(ts) -> F.Column:
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")
+
+
+def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of ts: rating rows, distinct raters and mean rating; rows without ts skipped."""
+    dated = ratings.where(F.col("ts").isNotNull()).withColumn("month", utc_month(F.col("ts")))
+    return dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_raters"),
+        F.avg("rating").alias("avg_rating"),
+    )
+
+
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     return approx_distinct(ratings, "movie_id", "user_id", "est_raters")
 
@@ -169,6 +184,10 @@ def running_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFra
     return running_distinct_raters(Tables(spark, tables_dir).film_ratings)
 
 
+def monthly_rating_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_rating_activity(Tables(spark, tables_dir).film_ratings)
+
+
 def approx_distinct_raters_per_movie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_raters_per_movie(Tables(spark, tables_dir).film_ratings)
 
@@ -218,3 +237,9 @@ SELECT p.day, p.n_ratings, coalesce(n.n_new_users, 0) AS n_new_users,
        CAST(sum(coalesce(n.n_new_users, 0)) OVER (ORDER BY p.day) AS BIGINT) AS cum_users
 FROM per_day p LEFT JOIN new_users n USING (day)
 """
+
+MONTHLY_RATING_ACTIVITY_SQL = """
+SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_raters, avg(rating) AS avg_rating
+FROM film_ratings WHERE ts IS NOT NULL GROUP BY 1
+"""

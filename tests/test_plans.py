@@ -50,3 +50,13 @@ def test_file_fragment_filter_reaches_the_scan(t):
 def test_scans_read_only_needed_columns(t):
     text = plan(activity.ratings_per_user(t.film_ratings))
     assert "ReadSchema: struct<user_id:bigint>" in text
+
+
+def test_per_genre_top_k_is_limited_inside_tasks(t):
+    p = plan(catalog.top_films_per_genre(t.film_ratings, t.films))
+    assert "WindowGroupLimit" in p
+
+
+def test_numbering_windows_are_partitioned_by_bucket(t):
+    p = plan(band.number_cohort_users(t.members))
+    assert "windowspecdefinition(_bucket" in p
