@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.latest import latest_per_key
 from marquee.operators.sketches import approx_distinct, approx_median
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
+from marquee.functions.text import is_blank
 from marquee.sources.feed import classify_rating_lines, parse_rating_feed, sorted_rating_feed, strict_ratings
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import Tables
@@ -128,11 +129,25 @@ def parse_rating_lines_job(spark: SparkSession, tables_dir: str, out_dir: str |
     """Validate every line in one pass, writing ``status=valid`` ratings and ``status=quarantine`` lines.
 
     Both tables come from a single scan and de-duplication of the feed, written as one table
-    partitioned by status; the ratings are read back from their partition.
+    partitioned by status; the ratings are read back from their partition. An input audit is observed while the table is written, with no extra pass over the feed,
+    and saved beside it as a one-row table.
     """
     lines = Tables(spark, tables_dir).rating_lines
     run = Run(spark, "parse_rating_lines", out_dir)
-    sorted_rating_feed(lines).write.partitionBy("status").mode("errorifexists").parquet(run.path("feed"))
+    seen, kept = Observation("feed_lines"), Observation("feed_rows")
+    observed = lines.observe(
+        seen,
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(is_blank("line")).alias("n_blank"),
+    )
+    rows = sorted_rating_feed(observed).observe(
+        kept,
+        F.count_if(F.col("status") == F.lit("valid")).alias("n_valid_lines"),
+        F.count_if(F.col("status") == F.lit("quarantine")).alias("n_quarantined_lines"),
+    )
+    rows.write.partitionBy("status").mode("errorifexists").parquet(run.path("feed"))
+    audit = {**seen.get, **kept.get}
+    write_table(spark.createDataFrame([audit]), run.path("audit"))
     return spark.read.parquet(run.path("feed") + "/status=valid").select(*PARSED_COLUMNS)
 
 

@@ -15,6 +15,38 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are written for on a large cluster. Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions and turns small sides into broadcasts at run
+# time; shuffle partitions start high so no partition outgrows executor memory at 100 TB; stream
+# state lives in RocksDB rather than on the JVM heap; times are read and printed in UTC.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def cluster_session(app: str = "marquee", extra: dict[str, str] | None = None) -> SparkSession:
+    """A session on the cluster the launcher names, with ``CLUSTER_CONF`` applied.
+
+    ``spark.checkpoint.dir`` is taken from the cluster's own settings: it must name shared
+    storage, and it is where every job writes its intermediate and final tables.
+    """
+    builder = SparkSession.builder.appName(app)
+    for key, value in {**CLUSTER_CONF, **(extra or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marquee") -> SparkSession:
     """A local session configured like the cluster jobs expect: UTC, AQE on, no UI."""
     return (

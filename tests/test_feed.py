@@ -130,3 +130,5 @@ def test_one_pass_job_writes_both_tables(spark, tmp_path):
     assert got.count() == 4
     bad = feed.read_quarantine(spark, str(out / "feed"))
     assert sorted(r.line_no for r in bad.collect()) == [3, 3, 4, 5, 6]
+    audit = spark.read.parquet(str(out / "audit")).first().asDict()
+    assert audit == {"n_records": 12, "n_blank": 2, "n_valid_lines": 4, "n_quarantined_lines": 5}
