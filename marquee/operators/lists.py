@@ -18,7 +18,7 @@ def numeric_chunk(col: str, bits: int = 16) -> Column:
     return F.shiftright(F.col(col), bits)
 
 
-def text_chunk(col: str, prefix: int = 2) -> Column:
+def text_chunk(col: str, prefix: int = 3) -> Column:
     """Chunk of a text sort key: its first characters; code-point order is kept across chunks."""
     return F.substring(F.col(col), 1, prefix)
 

@@ -59,3 +59,73 @@ class VersionedTable:
         nxt = (existing[-1][0] if existing else 0) + 1
         df.write.mode("errorifexists").parquet(self.version_path(nxt))
         return nxt
+
+
+class ChangeLogTable:
+    """A versioned base table plus per-batch change sets, merged when read.
+
+    Appending a batch writes only that batch's rows (``changes/batch=N``), so the cost of a
+    micro-batch follows the batch, not the table. ``compact`` folds the changes into a new base
+    version and marks in it the last batch it covers; later reads skip those change sets. The
+    ``merge`` function must be idempotent (applying a change twice changes nothing), which makes
+    a replayed batch or a compaction interrupted before its mark harmless.
+    """
+
+    _THROUGH = "_through-"
+
+    def __init__(self, spark: SparkSession, path: str, merge):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.base = VersionedTable(spark, f"{self.path}/base")
+        self.changes = f"{self.path}/changes"
+        self.merge = merge
+
+    def _batches(self) -> list[int]:
+        jvm, fs, _ = self.base._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.changes)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def _through(self, version: int) -> int:
+        jvm, fs, _ = self.base._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version))
+        marks = [s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(self._THROUGH)]
+        return max((int(m[len(self._THROUGH):]) for m in marks), default=-1)
+
+    def seeded(self) -> bool:
+        return self.base.current() is not None
+
+    def seed(self, rows: DataFrame) -> None:
+        self.base.commit(rows)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch's change set; a replay of the same batch replaces it."""
+        rows.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id:09d}")
+
+    def read(self) -> DataFrame:
+        version = self.base.current()
+        base = self.base.read(version)
+        through = self._through(version)
+        pending = [b for b in self._batches() if b > through]
+        if not pending:
+            return base
+        paths = [f"{self.changes}/batch={b:09d}" for b in pending]
+        changes = self.spark.read.schema(base.schema).parquet(*paths)
+        return self.merge(base.unionByName(changes))
+
+    def compact(self) -> int:
+        """Fold every committed change set into a new base version; returns the version."""
+        batches = self._batches()
+        merged = self.read()
+        version = self.base.commit(merged)
+        if batches:
+            jvm, fs, _ = self.base._fs()
+            mark = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version), f"{self._THROUGH}{batches[-1]}")
+            fs.create(mark).close()
+        return version

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.plans.feed import PARSED_COLUMNS, RATING_COLUMNS, latest_rating
 from marquee.sources.feed import FEED_KEY, classify_rating_lines, malformed_lines, valid_ratings
 from marquee.sources.tables import FEED_LINES
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.versioned import ChangeLogTable
 
 DEDUP_DELAY = "31 days"
 LATENESS = "31 days"
@@ -76,22 +76,24 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str = "ratings") ->
 
 def merge_rating_stream(
     spark: SparkSession, ratings: DataFrame, landing_dir: str, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, available_now: bool = True,
+    files_per_batch: int | None = 1, available_now: bool = True, compact_every: int = 100,
 ):
-    """Upsert each micro-batch of valid feed rows into a versioned ratings table, one commit per batch.
+    """Upsert arriving feed ratings into a ratings table, one commit per micro-batch.
 
-    The table is seeded from ``ratings`` on first use. Replaying a batch after a failure merges
-    rows that are already in, which changes nothing, since each pair keeps its latest rating.
+    The table is seeded from ``ratings`` on first use. Each batch commits its valid rows as a
+    change set, so a batch costs what its rows cost; readers see the latest rating per pair over
+    the base and the change sets, and every ``compact_every`` batches the changes are folded into
+    a new base version. A replayed batch rewrites its own change set, and the merge keeps each
+    pair's latest rating, so replays and restarts change nothing.
     """
-    table = VersionedTable(spark, table_dir)
-    if table.current() is None:
-        table.commit(ratings.select(*RATING_COLUMNS))
+    table = ratings_change_log(spark, table_dir)
+    if not table.seeded():
+        table.seed(ratings.select(*RATING_COLUMNS))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        feed = valid_ratings(classify_rating_lines(batch)).select(*RATING_COLUMNS)
-        if feed.isEmpty():
-            return
-        table.commit(latest_rating(table.read().unionByName(feed)))
+        table.append(valid_ratings(classify_rating_lines(batch)).select(*RATING_COLUMNS), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = (
         feed_stream(spark, landing_dir, files_per_batch)
@@ -101,6 +103,11 @@ def merge_rating_stream(
     return _run(writer, available_now)
 
 
+def ratings_change_log(spark: SparkSession, table_dir: str) -> ChangeLogTable:
+    """The merged ratings table kept by ``merge_rating_stream``; ``.read()`` gives its rows."""
+    return ChangeLogTable(spark, table_dir, latest_rating)
+
+
 def active_user_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = 1, available_now: bool = True,

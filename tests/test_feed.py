@@ -132,3 +132,19 @@ def test_one_pass_job_writes_both_tables(spark, tmp_path):
     assert sorted(r.line_no for r in bad.collect()) == [3, 3, 4, 5, 6]
     audit = spark.read.parquet(str(out / "audit")).first().asDict()
     assert audit == {"n_records": 12, "n_blank": 2, "n_valid_lines": 4, "n_quarantined_lines": 5}
+
+
+def test_change_log_replay_and_compaction(spark, tmp_path):
+    from marquee.sources.versioned import ChangeLogTable
+
+    table = ChangeLogTable(spark, str(tmp_path / "t"), feed.latest_rating)
+    table.seed(spark.createDataFrame([(1, 1, 2.0, None), (2, 2, 3.0, datetime.datetime(2025, 1, 1))], FILM_RATINGS))
+    change = spark.createDataFrame([(1, 1, 4.0, datetime.datetime(2026, 1, 1))], FILM_RATINGS)
+    table.append(change, 0)
+    table.append(change, 0)
+    table.append(spark.createDataFrame([(3, 3, 5.0, None)], FILM_RATINGS), 1)
+    want = {(1, 1): 4.0, (2, 2): 3.0, (3, 3): 5.0}
+    assert {(r.user_id, r.movie_id): r.rating for r in table.read().collect()} == want
+    assert table.compact() == 2
+    assert table._through(2) == 1
+    assert {(r.user_id, r.movie_id): r.rating for r in table.read().collect()} == want

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marquee.plans import feed
 from marquee.sources.tables import FEED_LINES, FILM_RATINGS
-from marquee.sources.versioned import VersionedTable
 from marquee.streaming import feed_stream as fs
 from tests.frames import assert_same_rows
 
@@ -88,9 +87,11 @@ def test_merge_stream_equals_batch_merge(spark, tmp_path, landing):
     )
     table_dir, ckpt = str(tmp_path / "table"), str(tmp_path / "ckpt")
     drop(range(2))
-    fs.merge_rating_stream(spark, stored, path, table_dir, ckpt)
+    fs.merge_rating_stream(spark, stored, path, table_dir, ckpt, compact_every=2)
     drop(range(2, 5))
-    fs.merge_rating_stream(spark, stored, path, table_dir, ckpt, files_per_batch=2)
-    got = VersionedTable(spark, table_dir).read()
+    fs.merge_rating_stream(spark, stored, path, table_dir, ckpt, files_per_batch=2, compact_every=2)
+    table = fs.ratings_change_log(spark, table_dir)
     want = feed.merge_rating_feed(stored, all_lines(spark, range(5)))
-    assert_same_rows(got.toPandas(), want.toPandas())
+    assert_same_rows(table.read().toPandas(), want.toPandas())
+    table.compact()
+    assert_same_rows(table.read().toPandas(), want.toPandas())
