@@ -167,6 +167,7 @@ def cohort_movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def cohort_movies_in_band_by_occupation_job(spark: SparkSession, tables_dir: str, occupation: str = "7") -> DataFrame:
+    """The band query with the cohort narrowed to male members of one occupation code."""
     t = Tables(spark, tables_dir)
     return cohort_movies_in_band(t.film_ratings, t.members, t.films, occupation=occupation)
 

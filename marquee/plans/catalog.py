@@ -137,14 +137,17 @@ def genres_of_titles_job(spark: SparkSession, tables_dir: str, titles: str = DEF
 
 
 def genres_prose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's genres as an English list in stored order: 'A,B, and C'."""
     return genres_prose_table(Tables(spark, tables_dir).films, "stored")
 
 
 def genres_prose_reversed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's genres as an English list in reverse order: 'C,B and A'."""
     return genres_prose_table(Tables(spark, tables_dir).films, "reversed")
 
 
 def genres_prose_rotated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each film's genres as an English list with the last genre first: 'C,A and B'."""
     return genres_prose_table(Tables(spark, tables_dir).films, "rotated")
 
 

@@ -115,10 +115,12 @@ def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per rated film: an HLL estimate of its distinct raters (about 0.8% standard error)."""
     return approx_distinct(ratings, "movie_id", "user_id", "est_raters")
 
 
 def approx_median_rating_per_movie(ratings: DataFrame) -> DataFrame:
+    """Per rated film: its row count and an approximate median rating taken from its ratings."""
     return approx_median(ratings, "movie_id", "rating", "median_rating")
 
 
@@ -173,6 +175,7 @@ def scan_rating_lines_strict_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def latest_rating_per_pair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ratings reduced to the latest rating of each user for each film."""
     return latest_rating(Tables(spark, tables_dir).film_ratings)
 
 

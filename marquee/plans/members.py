@@ -53,6 +53,7 @@ def with_occupation_names(members: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def members_with_occupation_names(members: DataFrame, codes: DataFrame) -> DataFrame:
+    """(user_id, occupation, occupation_name) for every member, 'NOT-FOUND' when unnamed."""
     return with_occupation_names(members, codes).select("user_id", "occupation", "occupation_name")
 
 
