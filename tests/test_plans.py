@@ -60,3 +60,18 @@ def test_per_genre_top_k_is_limited_inside_tasks(t):
 def test_numbering_windows_are_partitioned_by_bucket(t):
     p = plan(band.number_cohort_users(t.members))
     assert "windowspecdefinition(_bucket" in p
+
+
+def test_broadcast_only_behind_a_bound(spark):
+    from marquee.operators.joins import bounded_broadcast, broadcast_if_small
+
+    big = spark.range(50).withColumnRenamed("id", "k")
+    small = spark.range(5).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, 10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan(small.join(broadcast_if_small(big, 10), "k"))
+        assert "BroadcastHashJoin" not in plan(small.join(bounded_broadcast(big, 10_000_000), "k"))
+        assert "BroadcastHashJoin" in plan(big.join(bounded_broadcast(small, 5), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
