@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.genres import contains_any
-from marquee.functions.members import equals_ignore_case, in_gender
+from marquee.functions.members import in_gender
 from marquee.functions.text import trim_control
 from marquee.operators.counting import having_between, rating_totals
+from marquee.operators.joins import semi_join
 from marquee.operators.lists import numeric_chunk, sorted_join
 from marquee.operators.ranking import number_rows
 from marquee.plans.duckdb_sql import ctrim, genre_match, is_male
@@ -56,7 +57,7 @@ def number_cohort_users(members: DataFrame, gender: str = "M") -> DataFrame:
 def cohort_ratings(ratings: DataFrame, members: DataFrame, gender: str = "M", occupation: str | None = None) -> DataFrame:
     """Every rating row of a cohort member; repeats and re-ratings stay."""
     ids = cohort(members, gender, occupation).select("user_id")
-    return ratings.join(ids, "user_id", "left_semi").select("user_id", "movie_id", "rating")
+    return semi_join(ratings, ids, "user_id").select("user_id", "movie_id", "rating")
 
 
 def films_in_genres(films: DataFrame, genres: list[str] | None = None) -> DataFrame:
@@ -90,7 +91,7 @@ def movies_in_band_seen_by_cohort(ratings: DataFrame, members: DataFrame, films:
     """Band films by all ratings that at least one cohort member has rated (EXISTS, no lists)."""
     seen = cohort_ratings(ratings, members).select("movie_id").distinct()
     band = movies_in_band(ratings, films)
-    return band.join(seen, "movie_id", "left_semi").orderBy(F.col("movie_id").cast("string"))
+    return semi_join(band, seen, "movie_id").orderBy(F.col("movie_id").cast("string"))
 
 
 def genre_films_numbered(films: DataFrame) -> DataFrame:

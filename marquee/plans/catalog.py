@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_list, prose, prose_reversed, prose_rotated
-from marquee.functions.text import strip_title_year, trim_control
+from marquee.functions.text import strip_title_year
 from marquee.operators.counting import rating_totals
 from marquee.plans.duckdb_sql import genre_items, short_title
 from marquee.plans.jobs import Run
