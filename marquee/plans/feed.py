@@ -99,6 +99,38 @@ def running_distinct_raters(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rerated_pairs(ratings: DataFrame) -> DataFrame:
+    """Pairs of user and film stored with more than one distinct (rating, ts) row.
+
+    Exact repeats count once. ``first_rating`` is the oldest version (a null ts oldest, then the
+    lower rating) and ``latest_rating`` the one ``latest_rating_per_pair`` keeps.
+    """
+    versions = ratings.select(*RATING_COLUMNS).distinct()
+    packed = F.struct("ts", "rating")
+    per_pair = versions.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n_versions"), F.min(packed).alias("_first"), F.max(packed).alias("_last")
+    )
+    return per_pair.where(F.col("n_versions") >= F.lit(2)).select(
+        "user_id", "movie_id", "n_versions",
+        F.col("_first.rating").alias("first_rating"), F.col("_last.rating").alias("latest_rating"),
+    )
+
+
+def feed_lateness_by_day(lines: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Per UTC day of arrival: valid feed lines with a time, how many arrived late, the longest delay.
+
+    A line is late when it arrived more than ``late_after_hours`` after its event time. Each
+    delivered (file, line_no) counts once.
+    """
+    rows = parse_rating_lines(lines).where(F.col("ts").isNotNull())
+    delay_hours = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(MICROS_PER_HOUR)
+    return rows.groupBy(utc_day(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(delay_hours > F.lit(late_after_hours)).alias("n_late"),
+        F.max(delay_hours).alias("max_delay_hours"),
+    )
+
+
 def utc_month(ts) -> F.Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_day(ts), "month")
@@ -202,6 +234,14 @@ def running_distinct_raters_job(spark: SparkSession, tables_dir: str) -> DataFra
     return running_distinct_raters(Tables(spark, tables_dir).film_ratings)
 
 
+def rerated_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rerated_pairs(Tables(spark, tables_dir).film_ratings)
+
+
+def feed_lateness_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_lateness_by_day(Tables(spark, tables_dir).rating_lines)
+
+
 def monthly_rating_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_rating_activity(Tables(spark, tables_dir).film_ratings)
 
@@ -261,3 +301,22 @@ SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*)
        count(DISTINCT user_id) AS n_raters, avg(rating) AS avg_rating
 FROM film_ratings WHERE ts IS NOT NULL GROUP BY 1
 """
+
+RERATED_PAIRS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM film_ratings),
+     o AS (SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS n_versions,
+                  row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts ASC NULLS FIRST, rating ASC) AS up,
+                  row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) AS down
+           FROM v)
+SELECT user_id, movie_id, n_versions, max(rating) FILTER (WHERE up = 1) AS first_rating,
+       max(rating) FILTER (WHERE down = 1) AS latest_rating
+FROM o WHERE n_versions >= 2 GROUP BY user_id, movie_id, n_versions
+"""
+
+FEED_LATENESS_BY_DAY_SQL = f"""
+WITH p AS ({valid_feed_ratings()}),
+     d AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS day,
+                  (epoch_us(received_at) - epoch_us(ts)) / 3600000000.0 AS delay_hours FROM p WHERE ts IS NOT NULL)
+SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE delay_hours > 24) AS n_late, max(delay_hours) AS max_delay_hours
+FROM d GROUP BY day
+"""
