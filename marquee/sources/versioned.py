@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.batches import committed_batches, read_batches, write_batch
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -64,8 +66,8 @@ class VersionedTable:
 class ChangeLogTable:
     """A versioned base table plus per-batch change sets, merged when read.
 
-    Appending a batch writes only that batch's rows (``changes/batch=N``), so the cost of a
-    micro-batch follows the batch, not the table. ``compact`` folds the changes into a new base
+    Appending a batch writes only that batch's rows (one folder per batch under ``changes``), so
+    the cost of a micro-batch follows the batch, not the table. ``compact`` folds the changes into a new base
     version and marks in it the last batch it covers; later reads skip those change sets. The
     ``merge`` function must be idempotent (applying a change twice changes nothing), which makes
     a replayed batch or a compaction interrupted before its mark harmless.
@@ -81,16 +83,7 @@ class ChangeLogTable:
         self.merge = merge
 
     def _batches(self) -> list[int]:
-        jvm, fs, _ = self.base._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.changes)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(committed_batches(self.spark, self.changes))
 
     def _through(self, version: int) -> int:
         jvm, fs, _ = self.base._fs()
@@ -105,18 +98,16 @@ class ChangeLogTable:
         self.base.commit(rows)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch's change set; a replay of the same batch replaces it."""
-        rows.write.mode("overwrite").parquet(f"{self.changes}/batch={batch_id:09d}")
+        """Write one batch's change set; a replay of a committed batch writes nothing."""
+        write_batch(rows, self.changes, batch_id)
 
     def read(self) -> DataFrame:
         version = self.base.current()
         base = self.base.read(version)
         through = self._through(version)
-        pending = [b for b in self._batches() if b > through]
-        if not pending:
+        if not [b for b in self._batches() if b > through]:
             return base
-        paths = [f"{self.changes}/batch={b:09d}" for b in pending]
-        changes = self.spark.read.schema(base.schema).parquet(*paths)
+        changes = read_batches(self.spark, self.changes, base.schema, after=through)
         return self.merge(base.unionByName(changes))
 
     def compact(self) -> int:

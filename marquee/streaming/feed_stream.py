@@ -9,16 +9,19 @@ landing folder. Every job:
   de-duplication state without ever letting a second copy through;
 * keeps its progress (source offsets and operator state) in a checkpoint folder, so a stopped
   job resumes where it left off;
-* writes each micro-batch idempotently: batch outputs go to a folder named by the batch id and
-  are overwritten if the batch is replayed after a failure, so nothing is lost or doubled.
+* writes each micro-batch exactly once: a batch's output goes to its own folder, a replayed batch
+  that has already committed is not written again, and readers take one committed folder per
+  batch, so nothing is lost or doubled and no folder is ever deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.plans.feed import PARSED_COLUMNS, RATING_COLUMNS, latest_rating
+from marquee.sources.batches import read_batches, write_batch
 from marquee.sources.feed import FEED_KEY, classify_rating_lines, malformed_lines, valid_ratings
 from marquee.sources.tables import FEED_LINES
 from marquee.sources.versioned import ChangeLogTable
@@ -43,35 +46,60 @@ def _run(writer, available_now: bool):
     return q
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:09d}"
-
-
 def ingest_rating_lines(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = 1, available_now: bool = True,
 ):
     """Parse arriving lines; append valid rows to ``out_dir/ratings`` and bad ones to ``out_dir/quarantine``."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_one(batch: DataFrame, batch_id: int) -> None:
         classified = classify_rating_lines(batch).persist()
-        valid_ratings(classified).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/ratings", batch_id)
-        )
-        malformed_lines(classified).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/quarantine", batch_id))
+        write_batch(valid_ratings(classified).select(*PARSED_COLUMNS), f"{out_dir}/ratings", batch_id)
+        write_batch(malformed_lines(classified), f"{out_dir}/quarantine", batch_id)
         classified.unpersist()
 
     writer = (
         feed_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        .writeStream.foreachBatch(write_one)
         .option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
 
 
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+COUNTS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n_ratings", T.LongType())])
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("n_ratings", T.LongType()),
+        T.StructField("total", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "ratings") -> DataFrame:
-    cols = PARSED_COLUMNS if table == "ratings" else ["file", "line_no", "line", "reason"]
-    return spark.read.parquet(f"{out_dir}/{table}").select(*cols)
+    """The rows written by ``ingest_rating_lines``: 'ratings' or 'quarantine'."""
+    schema = PARSED_SCHEMA if table == "ratings" else QUARANTINE_SCHEMA
+    return read_batches(spark, f"{out_dir}/{table}", schema)
 
 
 def merge_rating_stream(
@@ -116,18 +144,18 @@ def active_user_stream(
     valid = valid_ratings(classify_rating_lines(feed_stream(spark, landing_dir, files_per_batch)))
     counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+    def write_one(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out_dir, batch_id)
 
     writer = (
-        counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        counts.writeStream.outputMode("update").foreachBatch(write_one).option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
 
 
 def active_users_from_updates(spark: SparkSession, out_dir: str, n: int = 20) -> DataFrame:
     """Final counts from the emitted updates (counts only grow), users with at least ``n``."""
-    updates = spark.read.parquet(out_dir)
+    updates = read_batches(spark, out_dir, COUNTS_SCHEMA)
     return updates.groupBy("user_id").agg(F.max("n_ratings").alias("n_ratings")).where(F.col("n_ratings") >= n)
 
 
@@ -155,20 +183,19 @@ def hourly_rating_stream(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("hour"), "n_ratings", "total").withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+    def write_one(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.col("w.start").alias("hour"), "n_ratings", "total", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        write_batch(rows, out_dir, batch_id)
 
     writer = (
-        hourly.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+        hourly.writeStream.outputMode("update").foreachBatch(write_one).option("checkpointLocation", checkpoint_dir)
     )
     return _run(writer, available_now)
 
 
 def hourly_from_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final hourly rows: the last emitted update of each hour."""
-    updates = spark.read.parquet(out_dir).select("hour", "n_ratings", "total", "batch_id")
+    updates = read_batches(spark, out_dir, HOURLY_SCHEMA)
     last = updates.groupBy("hour").agg(F.max(F.struct("batch_id", "n_ratings", "total")).alias("u"))
     return last.select(
         "hour", F.col("u.n_ratings").alias("n_ratings"), (F.col("u.total") / F.col("u.n_ratings")).alias("avg_rating")

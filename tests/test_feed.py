@@ -148,3 +148,18 @@ def test_change_log_replay_and_compaction(spark, tmp_path):
     assert table.compact() == 2
     assert table._through(2) == 1
     assert {(r.user_id, r.movie_id): r.rating for r in table.read().collect()} == want
+
+
+def test_batches_are_written_once_and_failed_attempts_ignored(spark, tmp_path):
+    from marquee.sources.batches import committed_batches, read_batches, write_batch
+
+    root = str(tmp_path / "out")
+    first = write_batch(spark.range(3), root, 0)
+    assert write_batch(spark.range(10), root, 0) == first
+    (tmp_path / "out" / "batch-000000001-deadbeef").mkdir()
+    write_batch(spark.range(2), root, 2)
+    assert sorted(committed_batches(spark, root)) == [0, 2]
+    schema = spark.range(1).schema
+    assert read_batches(spark, root, schema).count() == 5
+    assert read_batches(spark, root, schema, after=0).count() == 2
+    assert read_batches(spark, str(tmp_path / "none"), schema).count() == 0
