@@ -67,20 +67,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marqu
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; made up only for local sessions."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder on shared storage for job outputs"
         )
-    root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
