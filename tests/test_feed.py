@@ -163,3 +163,17 @@ def test_batches_are_written_once_and_failed_attempts_ignored(spark, tmp_path):
     assert read_batches(spark, root, schema).count() == 5
     assert read_batches(spark, root, schema, after=0).count() == 2
     assert read_batches(spark, str(tmp_path / "none"), schema).count() == 0
+
+
+def test_merge_job_rerun_leaves_rows_unchanged(spark, tmp_path):
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame(RATING_LINES, FEED_LINES).write.parquet(str(folder / "rating_lines.parquet"))
+    spark.createDataFrame([(9, 9, 3.0, None), (1, 10, 2.0, datetime.datetime(2025, 1, 1))], FILM_RATINGS).write.parquet(
+        str(folder / "film_ratings.parquet")
+    )
+    table_dir = str(tmp_path / "merged")
+    once = sorted(map(tuple, feed.merge_rating_feed_job(spark, str(folder), table_dir).collect()), key=repr)
+    twice = sorted(map(tuple, feed.merge_rating_feed_job(spark, str(folder), table_dir).collect()), key=repr)
+    assert once == twice and len(once) == 4
+    assert VersionedTable(spark, table_dir).current() == 2
