@@ -24,5 +24,16 @@ def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        path = f"{folder}/{t}.parquet"
+        source = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{source}'")
     return con
+
+
+@pytest.fixture(scope="session")
+def split_tables(spark, data_root, tmp_path_factory):
+    """The odd table copy rewritten as seven shuffled files per table."""
+    folder = tmp_path_factory.mktemp("split-tables")
+    for t in TABLES:
+        spark.read.parquet(f"{data_root}/odd/{t}.parquet").repartition(7).write.parquet(str(folder / f"{t}.parquet"))
+    return str(folder)

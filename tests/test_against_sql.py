@@ -44,3 +44,10 @@ def test_query_matches_statement(spark, data_root, folder, name, job, sql):
     got = job(spark, path).toPandas()
     expected = duck(path).execute(sql).df()
     assert_same_rows(got, expected, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_query_ignores_file_split_and_row_order(spark, split_tables, name, job, sql):
+    got = job(spark, split_tables).toPandas()
+    expected = duck(split_tables).execute(sql).df()
+    assert_same_rows(got, expected, ordered=name in ORDERED)

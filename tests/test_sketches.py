@@ -2,15 +2,17 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marquee.plans import feed
 from marquee.sources.tables import Tables
 
 
-def test_distinct_raters_within_ten_percent(spark, data_root):
-    for folder in ["sf0.01", "odd"]:
-        r = Tables(spark, f"{data_root}/{folder}").film_ratings
+def test_distinct_raters_within_ten_percent(spark, data_root, split_tables):
+    for folder in [f"{data_root}/sf0.01", f"{data_root}/odd", split_tables]:
+        r = Tables(spark, folder).film_ratings
         est = feed.approx_distinct_raters_per_movie(r)
         exact = r.groupBy("movie_id").agg(F.count_distinct("user_id").alias("exact"))
         rows = est.join(exact, "movie_id", "full").collect()
@@ -21,8 +23,9 @@ def test_distinct_raters_within_ten_percent(spark, data_root):
                 assert x.est_raters == 1
 
 
-def test_median_rank_within_one_percent(spark, data_root):
-    r = Tables(spark, f"{data_root}/sf0.01").film_ratings
+@pytest.mark.parametrize("where", ["sf0.01", "split"])
+def test_median_rank_within_one_percent(spark, data_root, split_tables, where):
+    r = Tables(spark, split_tables if where == "split" else f"{data_root}/sf0.01").film_ratings
     got = {x.movie_id: x for x in feed.approx_median_rating_per_movie(r).collect()}
     by_movie = {}
     for x in r.select("movie_id", "rating").collect():
