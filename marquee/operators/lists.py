@@ -34,14 +34,11 @@ def sorted_join(
 ) -> DataFrame:
     """Per ``group``: all ``value``s (duplicates kept) sorted ascending, as text joined by ``sep``."""
     parts = df.withColumn("_chunk", chunk).groupBy(*group, "_chunk").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(value)), lambda v: v.cast("string")), sep).alias("_text"),
+        F.array_join(F.sort_array(F.collect_list(value)).cast("array<string>"), sep).alias("_text"),
         F.count(F.lit(1)).alias("_n"),
     )
     aggs = [
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("_chunk", "_text"))), lambda s: s["_text"]),
-            sep,
-        ).alias(out)
+        F.array_join(F.sort_array(F.collect_list(F.struct("_chunk", "_text"))).getField("_text"), sep).alias(out)
     ]
     if count_as:
         aggs.insert(0, F.sum("_n").alias(count_as))
