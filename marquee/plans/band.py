@@ -95,9 +95,14 @@ def movies_in_band_seen_by_cohort(ratings: DataFrame, members: DataFrame, films:
 
 
 def genre_films_numbered(films: DataFrame) -> DataFrame:
-    """Genre-matching films in id order with the running number of distinct ids seen so far."""
-    kept = films_in_genres(films).select("movie_id", "title").dropDuplicates(["movie_id"])
-    return number_rows(kept, "movie_id", "n_seen")
+    """Genre-matching film rows in id order with the number of distinct ids seen up to each.
+
+    Distinct ids are numbered with the bucketed row numbering and the numbers joined back, so a
+    repeated id keeps all its rows, each with the same count.
+    """
+    kept = films_in_genres(films).select("movie_id", "title")
+    numbered = number_rows(kept.select("movie_id").distinct(), "movie_id", "n_seen")
+    return kept.join(numbered, "movie_id")
 
 
 def band_summary(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:

@@ -83,3 +83,10 @@ def test_cohort_raters_per_movie_keeps_order_and_repeats(spark, t):
 def test_band_summary(t):
     m, f, r = t
     assert collect(band.band_summary(r, m, f)) == [(4, 4, 4)]
+
+
+def test_genre_films_running_distinct_keeps_repeated_ids(spark, t):
+    m, f, r = t
+    again = spark.createDataFrame([(3, "Harbor, The (1972)", "Crime|Drama")], f.schema)
+    got = sorted((x.movie_id, x.n_seen) for x in band.genre_films_numbered(f.unionByName(again)).collect())
+    assert got == [(1, 1), (3, 2), (3, 2), (4, 3), (10, 4)]
