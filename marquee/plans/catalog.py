@@ -32,7 +32,7 @@ def split_genres(films: DataFrame) -> DataFrame:
     return films.select(
         "movie_id",
         g.alias("genre_list"),
-        F.size(g).alias("n_genres"),
+        F.when(g.isNotNull(), F.size(g)).alias("n_genres"),
         F.get(g, 0).alias("first_genre"),
     )
 

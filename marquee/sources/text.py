@@ -14,17 +14,24 @@ from marquee.functions.text import field, is_blank, split_fields
 
 
 def _typed(fields, schema: T.StructType, strict: bool, required: list[str] | None):
+    """Typed columns by position. Strict mode raises on a missing or unparseable field itself,
+    so it stops the job whether or not the session runs casts in ANSI mode."""
     cols = []
+    needed = set(required or [s.name for s in schema.fields])
     for i, f in enumerate(schema.fields):
         raw = field(fields, i)
-        if strict:
-            raw = F.when(
-                raw.isNull() & F.lit(f.name in (required or [s.name for s in schema.fields])),
-                F.raise_error(F.concat(F.lit(f"line has no field {i + 1} ({f.name}): "), F.array_join(fields, "|"))),
-            ).otherwise(raw)
-            cols.append(raw.cast(f.dataType).alias(f.name))
-        else:
+        if not strict:
             cols.append(raw.try_cast(f.dataType).alias(f.name))
+            continue
+        line = F.array_join(fields, "|")
+        missing = raw.isNull() & F.lit(f.name in needed)
+        bad = raw.isNotNull() & raw.try_cast(f.dataType).isNull()
+        cols.append(
+            F.when(missing, F.raise_error(F.concat(F.lit(f"line has no field {i + 1} ({f.name}): "), line)))
+            .when(bad, F.raise_error(F.concat(F.lit(f"field {i + 1} ({f.name}) is not a {f.dataType.simpleString()}: "), line)))
+            .otherwise(raw.try_cast(f.dataType))
+            .alias(f.name)
+        )
     return cols
 
 
