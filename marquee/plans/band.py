@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.genres import contains_any
+from marquee.functions.genres import contains_any, genre_list
 from marquee.functions.members import in_gender
 from marquee.functions.text import trim_control
 from marquee.operators.counting import having_between, rating_totals
 from marquee.operators.joins import semi_join
 from marquee.operators.lists import numeric_chunk, sorted_join
 from marquee.operators.ranking import number_rows
-from marquee.plans.duckdb_sql import ctrim, genre_match, is_male
+from marquee.plans.duckdb_sql import ctrim, genre_items, genre_match, is_male
 from marquee.plans.jobs import Run
 from marquee.sources.sinks import write_tsv
 from marquee.sources.tables import Tables
@@ -136,6 +136,27 @@ def cohort_vs_all_means(ratings: DataFrame, members: DataFrame, films: DataFrame
     )
 
 
+def cohort_genre_means(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
+    """Per genre item: rating rows and mean over all ratings beside those of cohort members.
+
+    Ratings are reduced to (movie, in cohort) totals before meeting the exploded genre lists, so
+    the genre join sees two rows per film at most. A rating counts once per item of its film.
+    """
+    ids = cohort(members).select("user_id", F.lit(True).alias("_in"))
+    flagged = ratings.join(ids, "user_id", "left").withColumn("_in", F.coalesce(F.col("_in"), F.lit(False)))
+    per_movie = flagged.groupBy("movie_id", "_in").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
+    items = films.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
+    joined = items.join(per_movie, "movie_id")
+    cohort_n = F.sum(F.when(F.col("_in"), F.col("_n")))
+    cohort_sum = F.sum(F.when(F.col("_in"), F.col("_sum")))
+    return joined.groupBy("genre").agg(
+        F.sum("_n").cast("bigint").alias("n_all"),
+        (F.sum("_sum") / F.sum("_n")).alias("all_avg"),
+        F.coalesce(cohort_n, F.lit(0)).cast("bigint").alias("n_cohort"),
+        (cohort_sum / cohort_n).alias("cohort_avg"),
+    )
+
+
 def cohort_raters_per_movie(ratings: DataFrame, members: DataFrame) -> DataFrame:
     """Per movie rated by the cohort: number of cohort rows and their user ids sorted, joined by '::'."""
     rows = cohort_ratings(ratings, members)
@@ -203,6 +224,11 @@ def cohort_vs_all_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohort_vs_all_means(t.film_ratings, t.members, t.films)
 
 
+def cohort_genre_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return cohort_genre_means(t.film_ratings, t.members, t.films)
+
+
 def cohort_raters_per_movie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return cohort_raters_per_movie(t.film_ratings, t.members)
@@ -266,3 +292,12 @@ COHORT_RATERS_PER_MOVIE_SQL = f"""
 SELECT movie_id, count(*) AS n_entries, string_agg(CAST(user_id AS VARCHAR), '::' ORDER BY user_id) AS raters
 FROM ({_COHORT_RATINGS}) GROUP BY movie_id
 """
+
+COHORT_GENRE_MEANS_SQL = f"""
+WITH c AS (SELECT user_id FROM ({_COHORT})),
+     g AS (SELECT movie_id, unnest({genre_items('genres')}) AS genre FROM films),
+     r AS (SELECT r.movie_id, r.rating, r.user_id IN (SELECT user_id FROM c) AS in_cohort FROM film_ratings r)
+SELECT g.genre, count(*) AS n_all, avg(r.rating) AS all_avg,
+       count(*) FILTER (WHERE r.in_cohort) AS n_cohort, avg(r.rating) FILTER (WHERE r.in_cohort) AS cohort_avg
+FROM g JOIN r USING (movie_id) GROUP BY g.genre
+"""

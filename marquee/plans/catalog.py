@@ -112,6 +112,20 @@ def top_films_per_genre(ratings: DataFrame, films: DataFrame, k: int = 5, min_ra
     return ranked.select("genre", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "n_ratings", "avg_rating")
 
 
+def favourite_genre_per_user(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Per user: the genre item of most of their rating rows, ties to the genre first in text order.
+
+    Ratings become (user, movie) counts, then (user, genre) counts, before the window, so a
+    user's window holds one row per genre however many ratings the account has.
+    """
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
+    items = films.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
+    per_genre = per_pair.join(items, "movie_id").groupBy("user_id", "genre").agg(F.sum("_n").cast("bigint").alias("n_ratings"))
+    order = Window.partitionBy("user_id").orderBy(F.col("n_ratings").desc(), F.col("genre"))
+    best = per_genre.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    return best.select("user_id", "genre", "n_ratings")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -165,6 +179,11 @@ def top_films_per_genre_job(spark: SparkSession, tables_dir: str, k: int = 5, mi
     return top_films_per_genre(t.film_ratings, t.films, k, min_ratings)
 
 
+def favourite_genre_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return favourite_genre_per_user(t.film_ratings, t.films)
+
+
 def movie_rating_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return movie_rating_stats(t.film_ratings, t.films)
@@ -225,3 +244,10 @@ WITH s AS (SELECT movie_id, count(*) AS n_ratings, avg(rating) AS avg_rating FRO
            FROM g JOIN s USING (movie_id) WHERE s.n_ratings >= 20)
 SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, n_ratings, avg_rating FROM r WHERE rank <= 5
 """
+
+FAVOURITE_GENRE_PER_USER_SQL = f"""
+WITH g AS (SELECT movie_id, unnest({_G}) AS genre FROM films),
+     c AS (SELECT r.user_id, g.genre, count(*) AS n_ratings FROM film_ratings r JOIN g USING (movie_id) GROUP BY 1, 2),
+     o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, genre) AS rk FROM c)
+SELECT user_id, genre, n_ratings FROM o WHERE rk = 1
+"""
