@@ -46,10 +46,11 @@ def number_rows(df: DataFrame, key: str, out: str = "seq", bucket_bits: int = 16
 
     Buckets are ranges of 2**bucket_bits consecutive key values, so with a unique key no bucket
     holds more than that many rows, whatever the data size. Bucket sizes form a small table (one
-    row per occupied bucket) whose running sum gives each bucket's offset.
+    row per occupied bucket) whose running sum gives each bucket's offset. Rows with a null key
+    have no place in the order and are left out.
     """
     bucket = F.shiftright(F.col(key), bucket_bits)
-    rows = df.withColumn("_bucket", bucket)
+    rows = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
     sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",

@@ -90,3 +90,12 @@ def test_genre_films_running_distinct_keeps_repeated_ids(spark, t):
     again = spark.createDataFrame([(3, "Harbor, The (1972)", "Crime|Drama")], f.schema)
     got = sorted((x.movie_id, x.n_seen) for x in band.genre_films_numbered(f.unionByName(again)).collect())
     assert got == [(1, 1), (3, 2), (3, 2), (4, 3), (10, 4)]
+
+
+def test_numbering_spans_buckets(spark):
+    from marquee.operators.ranking import number_rows
+
+    ids = [1, 2, 70_000, 70_001, 1 << 20, -5, None]
+    df = spark.createDataFrame([(i,) for i in ids], "k bigint")
+    got = sorted((r.k, r.seq) for r in number_rows(df, "k", bucket_bits=16).collect())
+    assert got == [(-5, 1), (1, 2), (2, 3), (70_000, 4), (70_001, 5), (1 << 20, 6)]
