@@ -21,7 +21,7 @@ from marquee.operators.lists import numeric_chunk, sorted_join
 from marquee.operators.ranking import number_rows
 from marquee.plans.duckdb_sql import ctrim, genre_items, genre_match, is_male
 from marquee.plans.jobs import Run
-from marquee.sources.sinks import write_tsv
+from marquee.sources.sinks import write_table, write_tsv
 from marquee.sources.tables import Tables
 
 DEFAULT_GENRES = ["Action", "Drama"]
@@ -65,13 +65,20 @@ def films_in_genres(films: DataFrame, genres: list[str] | None = None) -> DataFr
     return films.where(contains_any("genres", genres or DEFAULT_GENRES)).select("movie_id", "title", "genres")
 
 
+def band_from_means(
+    means: DataFrame, films: DataFrame, genres: list[str] | None = None, lo: float | None = BAND[0], hi: float | None = BAND[1]
+) -> DataFrame:
+    """Films matching the genres whose per-movie mean (from ``means``) lies in [lo, hi], by id text."""
+    kept_means = having_between(means, "avg_rating", lo, hi)
+    kept = films_in_genres(films, genres).join(kept_means.select("movie_id", "avg_rating"), "movie_id")
+    return kept.select("movie_id", "title", "genres", "avg_rating").orderBy(F.col("movie_id").cast("string"))
+
+
 def movies_in_band_from(
     rows: DataFrame, films: DataFrame, genres: list[str] | None = None, lo: float | None = BAND[0], hi: float | None = BAND[1]
 ) -> DataFrame:
     """Per-movie means of ``rows`` kept when in [lo, hi] and the film matches the genres."""
-    means = having_between(rating_totals(rows, "movie_id"), "avg_rating", lo, hi)
-    kept = films_in_genres(films, genres).join(means.select("movie_id", "avg_rating"), "movie_id")
-    return kept.select("movie_id", "title", "genres", "avg_rating").orderBy(F.col("movie_id").cast("string"))
+    return band_from_means(rating_totals(rows, "movie_id"), films, genres, lo, hi)
 
 
 def cohort_movies_in_band(
@@ -87,10 +94,15 @@ def movies_in_band(ratings: DataFrame, films: DataFrame, lo: float = BAND[0], hi
     return movies_in_band_from(ratings, films, lo=lo, hi=hi)
 
 
-def movies_in_band_seen_by_cohort(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
-    """Band films by all ratings that at least one cohort member has rated (EXISTS, no lists)."""
+def movies_in_band_seen_by_cohort(
+    ratings: DataFrame, members: DataFrame, films: DataFrame, means: DataFrame | None = None
+) -> DataFrame:
+    """Band films by all ratings that at least one cohort member has rated (EXISTS, no lists).
+
+    ``means`` may carry per-movie totals computed once and shared with other outputs.
+    """
     seen = cohort_ratings(ratings, members).select("movie_id").distinct()
-    band = movies_in_band(ratings, films)
+    band = band_from_means(means if means is not None else rating_totals(ratings, "movie_id"), films)
     return semi_join(band, seen, "movie_id").orderBy(F.col("movie_id").cast("string"))
 
 
@@ -105,10 +117,10 @@ def genre_films_numbered(films: DataFrame) -> DataFrame:
     return kept.join(numbered, "movie_id")
 
 
-def band_summary(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
+def band_summary(ratings: DataFrame, members: DataFrame, films: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """One row: cohort size, movies whose mean over all ratings is in the band, genre films."""
     n_cohort = cohort(members).agg(F.count(F.lit(1))).scalar()
-    band = having_between(rating_totals(ratings, "movie_id"), "avg_rating", *BAND)
+    band = having_between(means if means is not None else rating_totals(ratings, "movie_id"), "avg_rating", *BAND)
     n_band = band.agg(F.count(F.lit(1))).scalar()
     n_genre = films.where(contains_any("genres", DEFAULT_GENRES)).agg(F.count(F.lit(1))).scalar()
     one = members.sparkSession.range(1)
@@ -205,13 +217,19 @@ def movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def movies_in_band_seen_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The band result plus three side outputs, each written to its own text folder."""
+    """The band result plus three side outputs, each written to its own text folder.
+
+    Per-movie totals are written once and shared by the size summary and the band, so the
+    ratings table is aggregated once for both.
+    """
     t = Tables(spark, tables_dir)
     run = Run(spark, "movies_in_band_seen_by_cohort", out_dir)
+    write_table(rating_totals(t.film_ratings, "movie_id"), run.path("movie_means"))
+    means = spark.read.parquet(run.path("movie_means"))
     write_tsv(number_cohort_users(t.members).orderBy("seq"), run.path("cohort_numbered"))
     write_tsv(genre_films_numbered(t.films).orderBy("movie_id"), run.path("genre_films_running"))
-    write_tsv(band_summary(t.film_ratings, t.members, t.films), run.path("sizes"))
-    return run.export(movies_in_band_seen_by_cohort(t.film_ratings, t.members, t.films), ordered=True)
+    write_tsv(band_summary(t.film_ratings, t.members, t.films, means=means), run.path("sizes"))
+    return run.export(movies_in_band_seen_by_cohort(t.film_ratings, t.members, t.films, means=means), ordered=True)
 
 
 def band_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

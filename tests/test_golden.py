@@ -99,3 +99,23 @@ def test_numbering_spans_buckets(spark):
     df = spark.createDataFrame([(i,) for i in ids], "k bigint")
     got = sorted((r.k, r.seq) for r in number_rows(df, "k", bucket_bits=16).collect())
     assert got == [(-5, 1), (1, 2), (2, 3), (70_000, 4), (70_001, 5), (1 << 20, 6)]
+
+
+def test_band_job_writes_its_side_outputs(spark, t, tmp_path):
+    m, f, r = t
+    folder = tmp_path / "tables"
+    for name, df in [("members", m), ("films", f), ("film_ratings", r)]:
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    out = tmp_path / "out"
+    got = band.movies_in_band_seen_by_cohort_job(spark, str(folder), out_dir=str(out))
+    assert [x.movie_id for x in got.collect()] == [10, 3]
+
+    def lines(name):
+        return sorted(x.value for x in spark.read.text(str(out / name)).collect())
+
+    assert lines("sizes") == ["4\t4\t4"]
+    assert lines("cohort_numbered") == ["1\t1", "10\t4", "3\t2", "4\t3"]
+    assert lines("genre_films_running") == [
+        "1\tRed Kite (1995)\t1", "10\tIron Gate (1988)\t4", "3\tHarbor, The (1972)\t2", "4\tQuiet Field (2001)\t3"
+    ]
+    assert lines("output") == ["10\tIron Gate (1988)\tAction|War\t4.5", "3\tHarbor, The (1972)\tCrime|Drama\t4.5"]
