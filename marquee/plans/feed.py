@@ -131,6 +131,21 @@ def feed_lateness_by_day(lines: DataFrame, late_after_hours: int = 24) -> DataFr
     )
 
 
+def feed_redelivery_by_file(lines: DataFrame) -> DataFrame:
+    """Per delivered file: stored rows, distinct lines, and lines stored more than once.
+
+    Copies are counted per (file, line_no) first, with partial counts combined map-side, so a
+    file whose lines were redelivered many times still reduces to one row per line before the
+    per-file totals.
+    """
+    per_line = lines.groupBy("file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    return per_line.groupBy("file").agg(
+        F.sum("_copies").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("_copies") > F.lit(1)).alias("n_redelivered"),
+    )
+
+
 def utc_month(ts) -> F.Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_day(ts), "month")
@@ -242,6 +257,10 @@ def feed_lateness_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_lateness_by_day(Tables(spark, tables_dir).rating_lines)
 
 
+def feed_redelivery_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_redelivery_by_file(Tables(spark, tables_dir).rating_lines)
+
+
 def monthly_rating_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_rating_activity(Tables(spark, tables_dir).film_ratings)
 
@@ -320,3 +339,9 @@ WITH p AS ({valid_feed_ratings()}),
 SELECT day, count(*) AS n_lines, count(*) FILTER (WHERE delay_hours > 24) AS n_late, max(delay_hours) AS max_delay_hours
 FROM d GROUP BY day
 """
+
+FEED_REDELIVERY_BY_FILE_SQL = """
+WITH per_line AS (SELECT file, line_no, count(*) AS copies FROM rating_lines GROUP BY file, line_no)
+SELECT file, sum(copies) AS n_rows, count(*) AS n_lines, count(*) FILTER (WHERE copies > 1) AS n_redelivered
+FROM per_line GROUP BY file
+"""
