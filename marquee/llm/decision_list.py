@@ -62,14 +62,16 @@ def without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """Counts per row of ``docs``: see the names. A null text has no words and no lines."""
+def statistics(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Counts per row of ``docs``, see ``COUNTS``, after the ``carried`` columns. A null text has no words."""
     text = F.coalesce("text", F.lit(""))
+    docs = docs.select(F.struct("doc_id", *carried).alias("carried"), text.alias("text"))
+    text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(without(line, " \t\v\f\r")) > 0)
-    counted = docs.select("doc_id", text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
+    counted = docs.select("carried", "text", words_of(text).alias("words"), lines.alias("lines"))
     size = F.length("text")
     return counted.select(
-        "doc_id",
+        "carried",
         F.size("words").alias("n_words"),
         F.length(without(F.col("text"), " \t\n\v\f\r")).alias("word_chars"),
         (size - F.length(without(F.col("text"), SYMBOLS))).alias("n_symbols"),
@@ -79,7 +81,7 @@ def statistics(docs: DataFrame) -> DataFrame:
         F.size(F.array_distinct("words")).alias("n_distinct_words"),
         (size - F.length(without(F.col("text"), CAPITALS))).alias("n_capitals"),
         (size - F.length(without(F.col("text"), "!?"))).alias("n_marks"),
-    ).select("doc_id", *(F.col(c).cast("long").alias(c) for c in COUNTS))
+    ).select("carried.*", *(F.col(c).cast("long").alias(c) for c in COUNTS))
 
 
 COUNTS = [
@@ -177,19 +179,32 @@ def rule_number(rules: list[Rule]) -> Column:
     return number
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def fit(counted: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Rules learned from the stored statistics of documents whose ``quality`` (0 is bad) ``labels`` gives."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    sample = counted.select("doc_id", *COUNTS).join(known, "doc_id")
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    rows = sample.select(*features(), (F.col("quality") == 0).alias("bad")).collect()
+    x = np.array([r[:-1] for r in rows], float).reshape(-1, len(FEATURES))
+    return learn_rules(x, np.array([r[-1] for r in rows], bool))
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The statistics of every row of ``docs`` with ``rejected_by``, the number of the rule it falls under.
 
-    ``labels`` gives ``quality`` (0 is bad) for some ``doc_id``. Null and empty texts have zero counts; a null
-    ``doc_id`` is judged but never learned from; without labels no rule is learned and nothing rejected.
+    Null and empty texts have zero counts; a null ``doc_id`` is judged but never learned from; without labels
+    no rule is learned and nothing rejected.
     """
     counted = written(statistics(docs), "document-statistics")
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = sample.select(*features(), (F.col("quality") == 0).alias("bad")).collect()
-    x = np.array([r[:-1] for r in rows], float).reshape(-1, len(FEATURES))
-    rules = learn_rules(x, np.array([r[-1] for r in rows], bool))
-    return counted.select("doc_id", *COUNTS, *features()).select("doc_id", *COUNTS, rule_number(rules).alias("rejected_by"))
+    number = rule_number(fit(counted, labels))
+    return counted.select("doc_id", *COUNTS, *features()).select("doc_id", *COUNTS, number.alias("rejected_by"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of ``docs``, all columns, that no learned rule covers."""
+    counted = written(statistics(docs, F.struct(*docs.columns).alias("document")), "document-statistics")
+    number = rule_number(fit(counted, labels))
+    return counted.select("document", *features()).where(number.isNull()).select("document.*")
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.components import connected_components
-from marquee.llm.corpus import lower_words, read_documents, text_slices, written
+from marquee.llm.corpus import lower_words, read_documents, spare_name, text_slices, written
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 32, 8
@@ -207,15 +207,17 @@ def similar_pairs(signed: DataFrame, percent: int) -> DataFrame:
     return spokes.unionByName(confirmed(rest, texts, percent))
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, row: str | None = None) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
     Documents are linked where their shingle sets overlap by ``percent`` of their union; ``component_id`` is
     the smallest ``doc_id`` that links reach, and one row of each group is kept. A text with fewer than five
     words is one shingle. Null, empty and blank texts have no shingle and are linked with nothing. Repeated
     rows are copies of each other. A null ``doc_id`` is never a component's id where another is there.
+    ``row`` numbers the rows; the column of that name is used if ``docs`` is a stored table with one.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    rows = docs.select(number.alias("row"), "doc_id", "text")
     signed = written(rows.withColumn("s", signature("text")).select("row", "doc_id", "text", "s.*"), "signatures")
     known = signed.where("n_shingles > 0")
     classes = known.groupBy("set_key").agg(F.min("row").alias("node"))
@@ -234,6 +236,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """Rows of ``docs``, all columns, without those that repeat or nearly repeat another."""
+    row = spare_name(docs, "row")
+    stored = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    dropped = near_duplicate_groups(stored, percent, row).where("not kept").select(F.col("row").alias(row))
+    return stored.join(dropped, row, "left_anti").drop(row)
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 85 percent or more."""
     return near_duplicate_groups(read_documents(spark, tables_dir), percent=85).drop("row")

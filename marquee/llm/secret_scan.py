@@ -127,6 +127,15 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", find_secrets("text").alias("spans"))
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with every secret in ``text`` masked and ``n_chars``, where there is one, counted anew."""
+    masked = docs.withColumn("text", mask_secrets("text"))
+    if "n_chars" in docs.columns:
+        length = F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", length)
+    return masked.select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of all documents: counts per pattern, a digest of the patterns' spans, and all spans as text."""
     found = scan_documents(read_documents(spark, tables_dir))
