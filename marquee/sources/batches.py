@@ -1,9 +1,10 @@
 """Micro-batch outputs written exactly once, without ever deleting a folder.
 
-Each attempt at a batch writes into a fresh folder ``batch-<id>-<token>``. A batch whose output
+Each attempt at a batch writes into a fresh folder ``batch-<id>/<token>``. A batch whose output
 has already committed (its folder holds ``_SUCCESS``) is not written again, so a replay after a
 restart adds nothing. Readers take one committed folder per batch id, which also ignores the
-leftovers of an attempt that failed before its commit.
+leftovers of an attempt that failed before its commit. Writing a batch looks only into that batch's own
+folder, so its cost doesn't grow with the number of batches before it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_BATCH = re.compile(r"^batch-(\d+)-[0-9a-f]+$")
+_BATCH = re.compile(r"^batch-(\d+)$")
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,27 +24,34 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def _committed(spark: SparkSession, folder: str) -> str | None:
+    """The committed attempt in one batch's folder, the first by name if there are several."""
+    jvm, fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    attempts = sorted(status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
+    done = (a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{a}/_SUCCESS")))
+    name = next(done, None)
+    return name and f"{folder}/{name}"
+
+
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id to the one committed folder that represents it."""
-    jvm, fs, path = _fs(spark, root)
+    _, fs, path = _fs(spark, root)
     if not fs.exists(path):
         return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(path):
-        m = _BATCH.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            bid, name = int(m.group(1)), status.getPath().getName()
-            if bid not in found or name < found[bid].rsplit("/", 1)[-1]:
-                found[bid] = f"{root.rstrip('/')}/{name}"
-    return found
+    names = [m for m in (_BATCH.match(status.getPath().getName()) for status in fs.listStatus(path)) if m]
+    found = {int(m[1]): _committed(spark, f"{root.rstrip('/')}/{m[0]}") for m in names}
+    return {batch_id: folder for batch_id, folder in found.items() if folder}
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one batch's rows unless that batch has already committed; returns its folder."""
-    done = committed_batches(df.sparkSession, root).get(batch_id)
+    folder = f"{root.rstrip('/')}/batch-{batch_id:09d}"
+    done = _committed(df.sparkSession, folder)
     if done:
         return done
-    path = f"{root.rstrip('/')}/batch-{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -4,11 +4,12 @@ The feed arrives as Parquet files of delivered lines (file, line_no, line, recei
 landing folder. Every job:
 
 * reads the folder as a file stream with a declared schema;
-* drops redelivered copies with ``dropDuplicatesWithinWatermark`` on (file, line_no): copies are
-  equal in every column, including ``received_at``, so a watermark on ``received_at`` bounds the
-  de-duplication state without ever letting a second copy through;
-* keeps its progress (source offsets and operator state) in a checkpoint folder, so a stopped
-  job resumes where it left off;
+* accepts every line, however late it arrives and whatever time is written in it: no watermark can
+  drop one;
+* drops redelivered copies inside a micro-batch when it writes, and across batches when its rows are
+  read: copies share (file, line_no), so the stored rows themselves tell what has been seen, and the
+  stream holds no state;
+* keeps its progress (source offsets) in a checkpoint folder, so a stopped job resumes where it left off;
 * writes each micro-batch exactly once: a batch's output goes to its own folder, a replayed batch
   that has already committed is not written again, and readers take one committed folder per
   batch, so nothing is lost or doubled and no folder is ever deleted.
@@ -26,17 +27,13 @@ from marquee.sources.feed import FEED_KEY, classify_rating_lines, malformed_line
 from marquee.sources.tables import FEED_LINES
 from marquee.sources.versioned import ChangeLogTable
 
-DEDUP_DELAY = "31 days"
-LATENESS = "31 days"
-
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder as a stream of delivered lines, each (file, line_no) once."""
+    """The landing folder as a stream of delivered lines."""
     reader = spark.readStream.schema(FEED_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(landing_dir)
-    return lines.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(FEED_KEY)
+    return reader.parquet(landing_dir)
 
 
 def _run(writer, available_now: bool):
@@ -53,7 +50,7 @@ def ingest_rating_lines(
     """Parse arriving lines; append valid rows to ``out_dir/ratings`` and bad ones to ``out_dir/quarantine``."""
 
     def write_one(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_rating_lines(batch).persist()
+        classified = classify_rating_lines(batch.dropDuplicates(FEED_KEY)).persist()
         write_batch(valid_ratings(classified).select(*PARSED_COLUMNS), f"{out_dir}/ratings", batch_id)
         write_batch(malformed_lines(classified), f"{out_dir}/quarantine", batch_id)
         classified.unpersist()
@@ -85,21 +82,14 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-COUNTS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n_ratings", T.LongType())])
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("hour", T.TimestampType()),
-        T.StructField("n_ratings", T.LongType()),
-        T.StructField("total", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+RATERS_SCHEMA = T.StructType([f for f in PARSED_SCHEMA if f.name in (*FEED_KEY, "user_id")])
+TIMED_SCHEMA = T.StructType([f for f in PARSED_SCHEMA if f.name in (*FEED_KEY, "rating", "ts")])
 
 
 def read_ingested(spark: SparkSession, out_dir: str, table: str = "ratings") -> DataFrame:
     """The rows written by ``ingest_rating_lines``: 'ratings' or 'quarantine'."""
     schema = PARSED_SCHEMA if table == "ratings" else QUARANTINE_SCHEMA
-    return read_batches(spark, f"{out_dir}/{table}", schema)
+    return read_batches(spark, f"{out_dir}/{table}", schema).dropDuplicates(FEED_KEY)
 
 
 def merge_rating_stream(
@@ -136,67 +126,45 @@ def ratings_change_log(spark: SparkSession, table_dir: str) -> ChangeLogTable:
     return ChangeLogTable(spark, table_dir, latest_rating)
 
 
-def active_user_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = 1, available_now: bool = True,
+def _valid_lines(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, schema: T.StructType,
+    files_per_batch: int | None, available_now: bool,
 ):
-    """Running per-user counts of valid feed rows; each batch's updated counts go to ``out_dir``."""
-    valid = valid_ratings(classify_rating_lines(feed_stream(spark, landing_dir, files_per_batch)))
-    counts = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    """Append the columns of ``schema`` of every valid line to ``out_dir``."""
 
     def write_one(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        rows = valid_ratings(classify_rating_lines(batch)).select(*schema.names).dropDuplicates(FEED_KEY)
+        write_batch(rows, out_dir, batch_id)
+
+    lines = feed_stream(spark, landing_dir, files_per_batch)
+    return _run(lines.writeStream.foreachBatch(write_one).option("checkpointLocation", checkpoint_dir), available_now)
 
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(write_one).option("checkpointLocation", checkpoint_dir)
-    )
-    return _run(writer, available_now)
+
+def active_user_stream(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+    files_per_batch: int | None = 1, available_now: bool = True,
+):
+    """Record the rater of every valid line; ``active_users_from_updates`` counts them at any time."""
+    return _valid_lines(spark, landing_dir, out_dir, checkpoint_dir, RATERS_SCHEMA, files_per_batch, available_now)
 
 
 def active_users_from_updates(spark: SparkSession, out_dir: str, n: int = 20) -> DataFrame:
-    """Final counts from the emitted updates (counts only grow), users with at least ``n``."""
-    updates = read_batches(spark, out_dir, COUNTS_SCHEMA)
-    return updates.groupBy("user_id").agg(F.max("n_ratings").alias("n_ratings")).where(F.col("n_ratings") >= n)
+    """Users with at least ``n`` ratings in the lines recorded so far, each line counted once."""
+    lines = read_batches(spark, out_dir, RATERS_SCHEMA).dropDuplicates(FEED_KEY)
+    return lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings")).where(F.col("n_ratings") >= n)
 
 
 def hourly_rating_stream(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = 1, available_now: bool = True,
 ):
-    """Per UTC hour of event time: count and mean rating, late lines up to 31 days included.
-
-    Only valid lines with a time count, so the stream is parsed first and both the copy removal
-    and the hourly aggregate run on one event-time watermark of 31 days: copies share their ts,
-    and hours more than 31 days behind the newest event leave the state. Updated hours are
-    written per batch.
-    """
-    reader = spark.readStream.schema(FEED_LINES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    valid = valid_ratings(classify_rating_lines(reader.parquet(landing_dir)))
-    timed = (
-        valid.where(F.col("ts").isNotNull())
-        .withWatermark("ts", LATENESS)
-        .dropDuplicatesWithinWatermark(FEED_KEY)
-    )
-    hourly = timed.groupBy(F.window("ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
-    )
-
-    def write_one(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").alias("hour"), "n_ratings", "total", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        write_batch(rows, out_dir, batch_id)
-
-    writer = (
-        hourly.writeStream.outputMode("update").foreachBatch(write_one).option("checkpointLocation", checkpoint_dir)
-    )
-    return _run(writer, available_now)
+    """Record time and value of every valid line; ``hourly_from_updates`` sums them up at any time."""
+    return _valid_lines(spark, landing_dir, out_dir, checkpoint_dir, TIMED_SCHEMA, files_per_batch, available_now)
 
 
 def hourly_from_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly rows: the last emitted update of each hour."""
-    updates = read_batches(spark, out_dir, HOURLY_SCHEMA)
-    last = updates.groupBy("hour").agg(F.max(F.struct("batch_id", "n_ratings", "total")).alias("u"))
-    return last.select(
-        "hour", F.col("u.n_ratings").alias("n_ratings"), (F.col("u.total") / F.col("u.n_ratings")).alias("avg_rating")
+    """Per UTC hour of event time: count and mean rating of the lines recorded so far, late ones included."""
+    lines = read_batches(spark, out_dir, TIMED_SCHEMA).dropDuplicates(FEED_KEY).where(F.col("ts").isNotNull())
+    return lines.groupBy(F.window("ts", "1 hour")["start"].alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )

@@ -95,3 +95,23 @@ def test_merge_stream_equals_batch_merge(spark, tmp_path, landing):
     assert_same_rows(table.read().toPandas(), want.toPandas())
     table.compact()
     assert_same_rows(table.read().toPandas(), want.toPandas())
+
+
+def test_no_line_is_too_late_or_misled_by_a_future_one(spark, tmp_path, landing):
+    """Made-up lines: one dated years ahead, then normal ones, then a folder delivered 59 days late."""
+    path, drop = landing
+    future = [("ratings-99.dat", 1, "1::1::5::4000000000", T0 + datetime.timedelta(days=60))]
+    spark.createDataFrame(future, FEED_LINES).write.mode("append").parquet(path)
+    jobs = [
+        (fs.ingest_rating_lines, str(tmp_path / "out"), str(tmp_path / "c1")),
+        (fs.hourly_rating_stream, str(tmp_path / "hours"), str(tmp_path / "c2")),
+        (fs.active_user_stream, str(tmp_path / "users"), str(tmp_path / "c3")),
+    ]
+    for days in ([], [60], [1]):
+        drop(days)
+        for job, out, checkpoint in jobs:
+            job(spark, path, out, checkpoint)
+    # Each day has seven valid lines, one of them delivered twice.
+    assert fs.read_ingested(spark, jobs[0][1]).count() == 15
+    assert fs.hourly_from_updates(spark, jobs[1][1]).agg(F.sum("n_ratings")).first()[0] == 15
+    assert fs.active_users_from_updates(spark, jobs[2][1], n=1).agg(F.sum("n_ratings")).first()[0] == 15
