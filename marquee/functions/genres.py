@@ -16,7 +16,7 @@ def genre_list(c: Column | str) -> Column:
     ``A||B`` gives ``[A, '', B]``, ``A|B|`` gives ``[A, B]``, ``''`` and ``|`` give ``[]``,
     and null stays null. Items are neither trimmed nor case-folded.
     """
-    stripped = F.regexp_replace(_col(c), r"\|+$", "")
+    stripped = F.regexp_replace(_col(c), r"\|+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, r"\|", -1)
     )

@@ -12,8 +12,8 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 # or "! (1980)". Word characters are ASCII letters, digits and underscore.
 TITLE_YEAR_PATTERN = r"[^A-Za-z0-9_]+\([0-9]+\)"
 
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.genres import contains_any, genre_list
 from marquee.functions.members import in_gender
@@ -27,14 +26,6 @@ from marquee.sources.tables import Tables
 DEFAULT_GENRES = ["Action", "Drama"]
 BAND = (4.4, 4.7)
 
-COHORT_RATINGS = T.StructType(
-    [
-        T.StructField("user_id", T.LongType()),
-        T.StructField("movie_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-    ]
-)
-
 
 def cohort(members: DataFrame, gender: str = "M", occupation: str | None = None) -> DataFrame:
     """Members whose trimmed gender equals ``gender`` ignoring case (and, if given, occupation)."""
@@ -62,7 +53,7 @@ def cohort_ratings(ratings: DataFrame, members: DataFrame, gender: str = "M", oc
 
 def films_in_genres(films: DataFrame, genres: list[str] | None = None) -> DataFrame:
     """Films whose genres text contains any of ``genres`` as a case-sensitive substring."""
-    return films.where(contains_any("genres", genres or DEFAULT_GENRES)).select("movie_id", "title", "genres")
+    return films.where(contains_any("genres", DEFAULT_GENRES if genres is None else genres)).select("movie_id", "title", "genres")
 
 
 def band_from_means(
@@ -201,7 +192,7 @@ def cohort_movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str
     """Cohort ratings are written as an intermediate text table; the band query continues from it."""
     t = Tables(spark, tables_dir)
     run = Run(spark, "cohort_movies_in_band", out_dir)
-    rows = run.intermediate(cohort_ratings(t.film_ratings, t.members), "cohort_ratings", COHORT_RATINGS)
+    rows = run.intermediate(cohort_ratings(t.film_ratings, t.members), "cohort_ratings")
     return run.export(movies_in_band_from(rows, t.films), ordered=True)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.latest import latest_per_key
 from marquee.operators.sketches import approx_distinct, approx_median
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
@@ -55,7 +54,11 @@ def scan_rating_lines_strict(lines: DataFrame) -> DataFrame:
 
 def latest_rating(rows: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): latest ts (null oldest), then greatest rating."""
-    best = latest_per_key(rows.select(*RATING_COLUMNS), ["user_id", "movie_id"], ["ts", "rating"], [])
+    pair = ["user_id", "movie_id"]
+    # Dealt out once by pair; numbers as buffers keep both steps in hash aggregates, without sorting.
+    at_time = rows.repartition(*pair).groupBy(*pair, "ts").agg(F.max("rating").alias("rating"))
+    moment = F.coalesce(F.unix_micros("ts"), F.lit(-(1 << 63)))
+    best = at_time.groupBy(*pair).agg(F.max_by("rating", moment).alias("rating"), F.max("ts").alias("ts"))
     return best.select(*RATING_COLUMNS)
 
 
@@ -197,12 +200,23 @@ def parse_rating_lines_job(spark: SparkSession, tables_dir: str, out_dir: str |
     rows.write.partitionBy("status").mode("errorifexists").parquet(run.path("feed"))
     audit = {**seen.get, **kept.get}
     write_table(spark.createDataFrame([audit]), run.path("audit"))
-    return spark.read.parquet(run.path("feed") + "/status=valid").select(*PARSED_COLUMNS)
+    return _feed_rows(spark, run.path("feed"), "valid").select(*PARSED_COLUMNS)
+
+
+# Columns of the stored feed, so that it can be read when no line is valid or none is malformed.
+FEED_ROWS = (
+    "file string, line_no bigint, received_at timestamp, user_id bigint, movie_id bigint, rating double, ts timestamp,"
+    " line string, reason string, status string"
+)
+
+
+def _feed_rows(spark: SparkSession, feed_dir: str, status: str) -> DataFrame:
+    return spark.read.schema(FEED_ROWS).parquet(feed_dir).where(F.col("status") == status)
 
 
 def read_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The quarantined lines written by ``parse_rating_lines_job``."""
-    return spark.read.parquet(feed_dir + "/status=quarantine").select("file", "line_no", "line", "reason")
+    return _feed_rows(spark, feed_dir, "quarantine").select("file", "line_no", "line", "reason")
 
 
 def quarantine_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.session import new_run_folder
 from marquee.sources.sinks import write_table, write_tsv
-from marquee.sources.text import read_tsv
 
 POSITION = "_position"
 
@@ -40,7 +38,9 @@ class Run:
         write_tsv(done, self.path(name))
         return done
 
-    def intermediate(self, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-        """Write ``df`` as a tab-separated intermediate table and continue from the written copy."""
-        write_tsv(df, self.path(name))
-        return read_tsv(self.spark, self.path(name), schema)
+    def intermediate(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as an intermediate table and as tab-separated text; continue from the table.
+
+        Text loses tabs and line ends inside values and has to be parsed again, so it is an output only.
+        """
+        return self.export(df, name)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.text import trim_control
 from marquee.operators.lists import sorted_join, text_chunk
@@ -18,8 +17,6 @@ from marquee.plans.duckdb_sql import ctrim, zip_means as zip_means_sql
 from marquee.plans.jobs import Run
 from marquee.sources.tables import Tables
 
-ZIP_MEANS = T.StructType([T.StructField("zip", T.StringType()), T.StructField("avg_age", T.DoubleType())])
-
 
 def zip_means(members: DataFrame) -> DataFrame:
     """(zip, avg_age): mean age per trimmed zip; rows without age or zip are skipped."""
@@ -85,7 +82,7 @@ def zip_rating_activity(members: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _means_via_table(run: Run, spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run.intermediate(zip_means(Tables(spark, tables_dir).members), "zip_means", ZIP_MEANS)
+    return run.intermediate(zip_means(Tables(spark, tables_dir).members), "zip_means")
 
 
 def avg_age_by_zip_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +100,9 @@ def youngest_zip_groups_job(spark: SparkSession, tables_dir: str, k: int = 10, o
     return run.export(youngest_zip_groups(_means_via_table(run, spark, tables_dir), k), ordered=True)
 
 
-def youngest_zips_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return youngest_zips(zip_means(Tables(spark, tables_dir).members), k)
+def youngest_zips_job(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    run = Run(spark, "youngest_zips", out_dir)
+    return run.export(youngest_zips(_means_via_table(run, spark, tables_dir), k), ordered=True)
 
 
 def youngest_zips_with_ties_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -95,7 +95,8 @@ class ChangeLogTable:
         return self.base.current() is not None
 
     def seed(self, rows: DataFrame) -> None:
-        self.base.commit(rows)
+        """Start the table from ``rows``, merged, so that it is in order before any change arrives."""
+        self.base.commit(self.merge(rows))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write one batch's change set; a replay of a committed batch writes nothing."""
