@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 32, 8
 BINS = BANDS * BAND_BINS
 REMEMBERED_WORDS = 300_000
+# Up to so many document numbers (16 MB) are sent to every task; more are joined by a shuffle.
+SENT_NODES = 1_000_000
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 SIGNATURE = T.StructType(
     [T.StructField("set_key", T.BinaryType()), T.StructField("n_shingles", T.LongType())]
@@ -164,7 +166,10 @@ def shingle_sets(texts: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets reach the threshold."""
     pairs = written(pairs.distinct(), "near-duplicate-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "near-duplicate-nodes")
+    if needed.count() <= SENT_NODES:
+        # So few numbers reach every task more cheaply than all texts could be dealt out.
+        needed = F.broadcast(needed)
     sets = written(shingle_sets(texts.join(needed, "node", "left_semi")), "near-duplicate-sets")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b"))
