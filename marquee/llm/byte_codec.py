@@ -36,10 +36,12 @@ def ranked_pieces(rank_file: bytes) -> dict[bytes, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def load_encoding(rank_file: bytes, pattern: str):
+def load_encoding(rank_file: bytes, pattern: str, special: tuple[tuple[str, int], ...] = ()):
+    """The encoding of a rank table, built once per Python process; ``special`` strings have ids of their own."""
     import tiktoken
 
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranked_pieces(rank_file), special_tokens={})
+    ranks = ranked_pieces(rank_file)
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
 @functools.lru_cache(maxsize=2)

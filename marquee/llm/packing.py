@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.llm.byte_codec import SPLIT_PATTERN, load_encoding
 from marquee.llm.corpus import read_documents, text_slices, tokenizer_file, written
-from marquee.llm.segments import segment_encoder
 
 WINDOW_TOKENS = 1024
 END_ID = 0
+# Strings that the vocabulary gives an id of their own wherever they stand in a text.
+SPECIAL = (("<|endoftext|>", 50256),)
 
 
-def encoded_documents(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -> DataFrame:
+def encoded_documents(docs: DataFrame, rank_file: bytes, end_id: int = END_ID) -> DataFrame:
     """Ids of every document, ``end_id`` appended, with its first token's place in its partition."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
     schema = T.StructType(
         [
             T.StructField("doc_id", docs.schema["doc_id"].dataType),
@@ -36,14 +38,13 @@ def encoded_documents(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -
             T.StructField("ids", T.BinaryType()),
         ]
     )
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = segment_encoder(shared.value)
+        encoding = load_encoding(shared.value, SPLIT_PATTERN, SPECIAL)
         part, start = TaskContext.get().partitionId(), 0
         for rows, texts in text_slices(batches):
-            ids = [one + end for one in encoder.encode(texts)]
-            counts = np.array([len(one) // 4 for one in ids], dtype=np.int64)
+            ids = [np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4") for text in texts]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())
             yield pa.RecordBatch.from_arrays(
@@ -52,7 +53,7 @@ def encoded_documents(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -
                     pa.array(np.full(len(ids), part, dtype=np.int32)),
                     pa.array(starts),
                     pa.array(counts),
-                    pa.array(ids, pa.binary()),
+                    pa.array([one.tobytes() for one in ids], pa.binary()),
                 ],
                 names=schema.names,
             )
@@ -60,7 +61,7 @@ def encoded_documents(docs: DataFrame, tokenizer: bytes, end_id: int = END_ID) -
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
-def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW_TOKENS, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, rank_file: bytes, window: int = WINDOW_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of documents in gapless sequences of ``window`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
@@ -68,7 +69,7 @@ def pack(docs: DataFrame, tokenizer: bytes, window: int = WINDOW_TOKENS, end_id:
     ``offset`` inside the sequence. A null or empty text is a document of the end id alone; repeated
     rows are packed as often as they occur; a null ``doc_id`` stays null; an empty table has no pieces.
     """
-    encoded = written(encoded_documents(docs, tokenizer, end_id), "pack-documents")
+    encoded = written(encoded_documents(docs, rank_file, end_id), "pack-documents")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("part_tokens"))
     offsets = parts.select("part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("part_offset"))
@@ -114,7 +115,7 @@ def sequences(pieces: DataFrame, window: int = WINDOW_TOKENS) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens; a checksum stands for each piece's ids."""
-    pieces = pack(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    pieces = pack(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -12,8 +12,6 @@ import functools
 import os
 import re
 
-import numpy as np
-
 from marquee.llm.corpus import BLANKS
 
 SEGMENT = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
@@ -34,36 +32,3 @@ def load_tokenizer(definition: bytes):
 def encode_segments(definition: bytes, segments: list[str]) -> list[list[int]]:
     encoded = load_tokenizer(definition).encode_batch_fast(segments, add_special_tokens=False)
     return [e.ids for e in encoded]
-
-
-class SegmentEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
-
-    The ids of up to ``remembered`` segments are kept; those met after that are encoded once per call.
-    """
-
-    def __init__(self, definition: bytes, remembered: int = 400_000):
-        self.definition = definition
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [SEGMENT.findall(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        known = self.known
-        ids = encode_segments(self.definition, new)
-        flat = np.fromiter((i for one in ids for i in one), dtype="<u4").tobytes()
-        at, fresh = 0, {}
-        for segment, one in zip(new, ids):
-            fresh[segment] = flat[at : at + 4 * len(one)]
-            at += 4 * len(one)
-        if len(known) + len(fresh) <= self.remembered:
-            known.update(fresh)
-            return [b"".join(map(known.__getitem__, one)) for one in cut]
-        return [b"".join([fresh[s] if s in fresh else known[s] for s in one]) for one in cut]
-
-
-@functools.lru_cache(maxsize=1)
-def segment_encoder(definition: bytes) -> SegmentEncoder:
-    """One encoder per Python process, so that reused workers keep what they know."""
-    return SegmentEncoder(definition)

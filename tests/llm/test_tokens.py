@@ -38,7 +38,7 @@ def test_token_counts_of_a_table(spark, data_root, tokenizer):
 
 
 def test_packing_is_gapless_and_complete(odd_documents, tokenizer):
-    pieces = packing.pack(odd_documents, tokenizer_file("byte_bpe_50k.json"), window=64)
+    pieces = packing.pack(odd_documents, tokenizer_file("byte_bpe_50k.tiktoken"), window=64)
     rows = pieces.collect()
     for doc_id, text in enumerate(ODD_TEXTS):
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
@@ -79,6 +79,6 @@ def test_coding_in_chunks_equals_coding_at_once(spark, odd_documents, chunk):
 
 def test_empty_table(spark, odd_documents):
     none = odd_documents.where(F.lit(False))
-    assert packing.pack(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
+    assert packing.pack(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
     assert token_counts.count_tokens(none, tokenizer_file("byte_bpe_50k.json")).count() == 0
     assert byte_codec.encode(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
