@@ -28,6 +28,8 @@ CHUNK_CHARS = 1 << 15
 CHUNK_NAMES = ["row", "chunk", "start", "shared_until", "next_start", "chunk_text"]
 NON_BLANK = re.compile(f"[^{BLANKS}]")
 WORD_END = re.compile(f"[^{BLANKS}](?=[{BLANKS}])")
+# The library's pattern matcher notes every blank of a run and stops at a million notes.
+LONG_RUN = 1 << 18
 
 
 @functools.lru_cache(maxsize=2)
@@ -35,7 +37,7 @@ def ranked_pieces(rank_file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, rank_file.splitlines()) if piece}
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=4)
 def load_encoding(rank_file: bytes, pattern: str, special: tuple[tuple[str, int], ...] = ()):
     """The encoding of a rank table, built once per Python process; ``special`` strings have ids of their own."""
     import tiktoken
@@ -44,6 +46,29 @@ def load_encoding(rank_file: bytes, pattern: str, special: tuple[tuple[str, int]
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
+@functools.lru_cache(maxsize=4)
+def long_blanks(run: int, special: tuple[str, ...]) -> re.Pattern:
+    """A pre-token of at least ``run`` blanks: the last blank before other text belongs to what follows."""
+    ends = "|".join([f"[{BLANKS}]", r"\Z", *map(re.escape, special)])
+    return re.compile(f"(?<![{BLANKS}])[{BLANKS}]{{{run},}}(?={ends})")
+
+
+def text_ids(
+    text: str, rank_file: bytes, pattern: str, special: tuple[tuple[str, int], ...] = (), long_run: int = LONG_RUN
+) -> np.ndarray:
+    """Ids of ``text`` as little-endian unsigned 32-bit numbers; very long runs of blanks are encoded apart."""
+    encoding = load_encoding(rank_file, pattern, special)
+    if len(text) < long_run:
+        return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+    parts, start = [], 0
+    for run in long_blanks(long_run, tuple(name for name, _ in special)).finditer(text):
+        parts.append(encoding.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+        parts.append(load_encoding(rank_file, r"\s+").encode_to_numpy(run.group()))
+        start = run.end()
+    parts.append(encoding.encode_to_numpy(text[start:], allowed_special="all"))
+    return np.concatenate(parts).astype("<u4")
+
+
 @functools.lru_cache(maxsize=2)
 def bytes_by_id(rank_file: bytes) -> dict[int, bytes]:
     return {rank: piece for piece, rank in ranked_pieces(rank_file).items()}
@@ -55,10 +80,8 @@ def encoder(spark: SparkSession, rank_file: bytes, pattern: str):
 
     @F.pandas_udf("binary")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(shared.value, pattern)
         for batch in texts:
-            ids = [encoding.encode_to_numpy(t or "", disallowed_special=()) for t in batch]
-            yield pd.Series([one.astype("<u4").tobytes() for one in ids], dtype=object)
+            yield pd.Series([text_ids(t or "", shared.value, pattern).tobytes() for t in batch], dtype=object)
 
     return encode
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.byte_codec import SPLIT_PATTERN, load_encoding
+from marquee.llm.byte_codec import SPLIT_PATTERN, text_ids
 from marquee.llm.corpus import read_documents, text_slices, tokenizer_file, written
 
 WINDOW_TOKENS = 1024
@@ -40,10 +40,9 @@ def encoded_documents(docs: DataFrame, rank_file: bytes, end_id: int = END_ID) -
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(shared.value, SPLIT_PATTERN, SPECIAL)
         part, start = TaskContext.get().partitionId(), 0
         for rows, texts in text_slices(batches):
-            ids = [np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4") for text in texts]
+            ids = [np.append(text_ids(text, shared.value, SPLIT_PATTERN, SPECIAL), end_id).astype("<u4") for text in texts]
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())

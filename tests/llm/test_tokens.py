@@ -77,6 +77,26 @@ def test_coding_in_chunks_equals_coding_at_once(spark, odd_documents, chunk):
         assert bytes(r.back).decode() == text
 
 
+@pytest.mark.parametrize("special", [(), packing.SPECIAL])
+def test_runs_of_blanks_encoded_apart_give_the_same_ids(special):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    whole = byte_codec.load_encoding(ranks, byte_codec.SPLIT_PATTERN, special)
+    for text in [*filter(None, ODD_TEXTS), "a    b", "    ", " \n\n  x   ", "a   <|endoftext|>    b", "\u3000\u3000\t\t c \x1c\x1c\x1c d"]:
+        ids = byte_codec.text_ids(text, ranks, byte_codec.SPLIT_PATTERN, special, long_run=2)
+        assert ids.tolist() == whole.encode(text, allowed_special="all", disallowed_special=())
+
+
+def test_millions_of_blanks(make_documents):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 1_500_000
+    docs, ranks = make_documents([text]), tokenizer_file("byte_bpe_50k.tiktoken")
+    (row,) = byte_codec.encode(docs, ranks).collect()
+    assert b"".join(map(byte_codec.bytes_by_id(ranks).__getitem__, np.frombuffer(row.ids, "<u4").tolist())) == text.encode()
+    n_tokens = len(row.ids) // 4
+    assert packing.pack(docs, ranks).agg(F.sum("length")).first()[0] == n_tokens + 1
+    (counted,) = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json")).collect()
+    assert counted.n_tokens == n_tokens
+
+
 def test_empty_table(spark, odd_documents):
     none = odd_documents.where(F.lit(False))
     assert packing.pack(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
