@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.genres import genre_list, prose, prose_reversed, prose_rotated
-from marquee.functions.text import strip_title_year
+from marquee.functions.text import CONTROL_AND_SPACE, strip_title_year, trim_control
 from marquee.operators.counting import rating_totals
-from marquee.plans.duckdb_sql import genre_items, short_title
+from marquee.plans.duckdb_sql import ctrim, genre_items, short_title
 from marquee.plans.jobs import Run
+from marquee.sources.sinks import write_table
 from marquee.sources.tables import Tables
 
 DEFAULT_TITLES = "Canyon, The|bright voyage|CAFÉ SUMMER|Frozen Tower (1999)|  no such film  |"
@@ -129,6 +130,47 @@ def favourite_genre_per_user(ratings: DataFrame, films: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def merged_film_ids(films: DataFrame) -> DataFrame:
+    """Per film id the lowest id listed under the same title (``kept_id``), and how many ids share it.
+
+    Titles are the same when equal in lower case with blanks trimmed and inner runs of blanks as one;
+    an empty title equals no other.
+    """
+    title = F.lower(trim_control(F.regexp_replace("title", f"[{CONTROL_AND_SPACE[0]}-{CONTROL_AND_SPACE[-1]}]+", " ")))
+    # No title keeps a line end, so one before the id tells films without a title apart.
+    own = F.concat(F.lit("\n"), F.col("movie_id").cast("string"))
+    keyed = films.select("movie_id", F.when(title == "", own).otherwise(title).alias("_title"))
+    kept = keyed.groupBy("_title").agg(F.min("movie_id").alias("kept_id"), F.count(F.lit(1)).alias("n_ids"))
+    return keyed.join(kept, "_title").select("movie_id", "kept_id", "n_ids")
+
+
+def with_merged_ids(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+    """Ratings with every merged film id replaced by the id that stays."""
+    changed = ids.where(F.col("movie_id") != F.col("kept_id")).select("movie_id", "kept_id")
+    movie = F.coalesce("kept_id", "movie_id").alias("movie_id")
+    return ratings.join(changed, "movie_id", "left").select("user_id", movie, "rating", "ts")
+
+
+def merged_films(films: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per distinct film, with the count and mean of ``ratings``, whose ids are merged already."""
+    kept = ids.where(F.col("movie_id") == F.col("kept_id")).select("movie_id", "n_ids")
+    totals = rating_totals(ratings, "movie_id")
+    return films.join(kept, "movie_id").join(totals, "movie_id", "left").select(
+        "movie_id", "title", "genres", "n_ids", F.coalesce("n_ratings", F.lit(0).cast("long")).alias("n_ratings"), "avg_rating"
+    )
+
+
+def merge_duplicate_films_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write which id each film id became, all ratings under the ids that stay, and the merged catalog."""
+    t = Tables(spark, tables_dir)
+    run = Run(spark, "merge_duplicate_films", out_dir)
+    write_table(merged_film_ids(t.films), run.path("film_ids"))
+    ids = spark.read.parquet(run.path("film_ids"))
+    write_table(with_merged_ids(t.film_ratings, ids), run.path("film_ratings"))
+    write_table(merged_films(t.films, ids, spark.read.parquet(run.path("film_ratings"))), run.path("films"))
+    return spark.read.parquet(run.path("films"))
+
+
 def split_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_genres(Tables(spark, tables_dir).films)
 
@@ -251,3 +293,14 @@ WITH g AS (SELECT movie_id, unnest({_G}) AS genre FROM films),
      o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_ratings DESC, genre) AS rk FROM c)
 SELECT user_id, genre, n_ratings FROM o WHERE rk = 1
 """
+
+_SAME_TITLE = "lower(" + ctrim(r"regexp_replace(title, '[\x00-\x20]+', ' ', 'g')") + ")"
+
+MERGE_DUPLICATE_FILMS_SQL = f"""
+WITH t AS (SELECT *, {_SAME_TITLE} AS same FROM films),
+     i AS (SELECT movie_id, CASE WHEN same = '' THEN movie_id ELSE min(movie_id) OVER (PARTITION BY same) END AS kept_id FROM t)
+SELECT f.movie_id, f.title, f.genres, count(DISTINCT i.movie_id) AS n_ids, count(r.movie_id) AS n_ratings,
+       avg(r.rating) AS avg_rating
+FROM i JOIN films f ON f.movie_id = i.kept_id LEFT JOIN film_ratings r ON r.movie_id = i.movie_id
+GROUP BY f.movie_id, f.title, f.genres
+"""

@@ -79,6 +79,15 @@ def member_fields(src: str = "member_lines") -> str:
     """
 
 
+def valid_member_lines() -> str:
+    """DuckDB: one typed row per valid (file, line_no) of the member feed."""
+    return f"""
+    SELECT DISTINCT file, line_no, received_at, CAST(f[1] AS BIGINT) AS user_id, nullif(f[2], '') AS gender,
+           CAST(nullif(f[3], '') AS INTEGER) AS age, nullif(f[4], '') AS occupation, nullif(f[5], '') AS zip
+    FROM ({member_fields()}) WHERE reason IS NULL
+    """
+
+
 def zip_means() -> str:
     return f"""
     SELECT {ctrim('zip')} AS zip, avg(age) AS avg_age FROM members

@@ -164,6 +164,28 @@ def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Per UTC month in which users began rating and each month since: how many of them rated then.
+
+    Ratings shrink to one row per user and month before users meet their first month; what remains is
+    one row per pair of calendar months, and only that is spread over the months without activity.
+    """
+    months = ratings.where(F.col("ts").isNotNull()).select("user_id", utc_month(F.col("ts")).alias("month")).distinct()
+    began = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    active = began.groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("n"))
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "n")))
+    cohorts = active.groupBy("cohort_month").agg(by_month.alias("by_month"), F.max("month").alias("last"))
+    # One row per starting month.
+    cohorts = cohorts.withColumn("last", F.max("last").over(Window.partitionBy()))
+    since = F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))
+    rows = cohorts.select("cohort_month", "by_month", F.posexplode(since).alias("months_later", "month"))
+    size = F.try_element_at("by_month", F.col("cohort_month"))
+    n_active = F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0).cast("long"))
+    return rows.select(
+        "cohort_month", "months_later", size.alias("cohort_size"), n_active.alias("n_active"), (n_active / size).alias("retention")
+    )
+
+
 def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """Per rated film: an HLL estimate of its distinct raters (about 0.8% standard error)."""
     return approx_distinct(ratings, "movie_id", "user_id", "est_raters")
@@ -279,6 +301,10 @@ def monthly_rating_activity_job(spark: SparkSession, tables_dir: str) -> DataFra
     return monthly_rating_activity(Tables(spark, tables_dir).film_ratings)
 
 
+def rater_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_retention(Tables(spark, tables_dir).film_ratings)
+
+
 def approx_distinct_raters_per_movie_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_distinct_raters_per_movie(Tables(spark, tables_dir).film_ratings)
 
@@ -335,6 +361,19 @@ SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*)
 FROM film_ratings WHERE ts IS NOT NULL GROUP BY 1
 """
 
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month
+           FROM film_ratings WHERE ts IS NOT NULL),
+     s AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+     size AS (SELECT cohort_month, count(*) AS cohort_size FROM s GROUP BY cohort_month),
+     grid AS (SELECT cohort_month, cohort_size, CAST(unnest(range(0, date_diff('month', cohort_month, last) + 1)) AS INTEGER) AS months_later
+              FROM size, (SELECT max(month) AS last FROM m)),
+     a AS (SELECT s.cohort_month, date_diff('month', s.cohort_month, m.month) AS months_later, count(*) AS n
+           FROM m JOIN s USING (user_id) GROUP BY ALL)
+SELECT g.cohort_month, g.months_later, g.cohort_size, coalesce(a.n, 0) AS n_active, coalesce(a.n, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN a ON g.cohort_month = a.cohort_month AND g.months_later = a.months_later
+"""
+
 RERATED_PAIRS_SQL = """
 WITH v AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM film_ratings),
      o AS (SELECT *, count(*) OVER (PARTITION BY user_id, movie_id) AS n_versions,

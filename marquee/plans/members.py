@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import trim_control
 from marquee.operators.latest import latest_per_key
-from marquee.plans.duckdb_sql import ctrim, member_fields, occupation_lookup
+from marquee.plans.duckdb_sql import ctrim, member_fields, occupation_lookup, valid_feed_ratings, valid_member_lines
 from marquee.plans.jobs import Run
-from marquee.sources.feed import parse_member_feed
+from marquee.sources.feed import parse_member_feed, parse_rating_feed
 from marquee.sources.lookup import clean_lookup, fetch_keys, lookup_value
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import Tables
@@ -93,6 +93,46 @@ def upsert_members(members: DataFrame, lines: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
+def member_history(lines: DataFrame) -> DataFrame:
+    """Every accepted member line with the time its profile became valid and the time it was replaced.
+
+    A user's lines follow each other by (received_at, file, line_no); the last one has no end.
+    """
+    changes, _ = parse_member_feed(lines)
+    following = Window.partitionBy("user_id").orderBy("received_at", "file", "line_no")
+    return changes.select(
+        "file",
+        "line_no",
+        *MEMBER_COLUMNS,
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(following).alias("valid_to"),
+    )
+
+
+def ratings_with_profile_at_time(rating_lines: DataFrame, member_lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Feed ratings with the rater's profile as it was at the rating's time, or at its arrival without one.
+
+    A user's stored row is valid until their first change. The periods of a user don't overlap, so a
+    rating meets one profile at most and the join returns each rating once. It joins on the user id,
+    which lets adaptive execution split the ratings of a very active user.
+    """
+    changes, _ = parse_member_feed(member_lines)
+    profiles = members.select(*MEMBER_COLUMNS).unionByName(changes, allowMissingColumns=True)
+    following = Window.partitionBy("user_id").orderBy("received_at", "file", "line_no")
+    periods = profiles.select(
+        F.col("user_id").alias("_user"),
+        *MEMBER_COLUMNS[1:],
+        F.col("received_at").alias("_from"),
+        F.lead("received_at").over(following).alias("_to"),
+    )
+    ratings, _ = parse_rating_feed(rating_lines)
+    at = F.coalesce("ts", "received_at")
+    valid = (F.col("_from").isNull() | (F.col("_from") <= at)) & (F.col("_to").isNull() | (at < F.col("_to")))
+    return ratings.join(periods, (F.col("user_id") == F.col("_user")) & valid, "left").select(
+        "file", "line_no", "user_id", "movie_id", "rating", "ts", *MEMBER_COLUMNS[1:]
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -136,6 +176,15 @@ def upsert_members_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(run.path("members"))
 
 
+def member_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_history(Tables(spark, tables_dir).member_lines)
+
+
+def ratings_with_profile_at_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ratings_with_profile_at_time(t.rating_lines, t.member_lines, t.members)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 CLEAN_MEMBER_FIELDS_SQL = f"""
@@ -165,11 +214,30 @@ SELECT DISTINCT file, line_no, line, reason FROM ({member_fields()}) WHERE reaso
 """
 
 UPSERT_MEMBERS_SQL = f"""
-WITH v AS (SELECT DISTINCT file, line_no, received_at, CAST(f[1] AS BIGINT) AS user_id, nullif(f[2], '') AS gender,
-                  CAST(nullif(f[3], '') AS INTEGER) AS age, nullif(f[4], '') AS occupation, nullif(f[5], '') AS zip
-           FROM ({member_fields()}) WHERE reason IS NULL),
+WITH v AS ({valid_member_lines()}),
      l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC, file DESC, line_no DESC) AS rn FROM v) WHERE rn = 1)
 SELECT user_id, gender, age, occupation, zip FROM members WHERE user_id NOT IN (SELECT user_id FROM l)
 UNION ALL
 SELECT user_id, gender, age, occupation, zip FROM l
 """
+
+MEMBER_HISTORY_SQL = f"""
+SELECT file, line_no, user_id, gender, age, occupation, zip, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY user_id ORDER BY received_at, file, line_no) AS valid_to
+FROM ({valid_member_lines()})
+"""
+
+RATINGS_WITH_PROFILE_AT_TIME_SQL = f"""
+WITH r AS ({valid_feed_ratings()}), c AS ({valid_member_lines()}),
+     changed AS (SELECT r.file, r.line_no, c.gender, c.age, c.occupation, c.zip,
+                        row_number() OVER (PARTITION BY r.file, r.line_no
+                                           ORDER BY c.received_at DESC, c.file DESC, c.line_no DESC) AS back
+                 FROM r JOIN c ON r.user_id = c.user_id AND c.received_at <= coalesce(r.ts, r.received_at))
+SELECT r.file, r.line_no, r.user_id, r.movie_id, r.rating, r.ts,
+       CASE WHEN l.back = 1 THEN l.gender ELSE m.gender END AS gender,
+       CASE WHEN l.back = 1 THEN l.age ELSE m.age END AS age,
+       CASE WHEN l.back = 1 THEN l.occupation ELSE m.occupation END AS occupation,
+       CASE WHEN l.back = 1 THEN l.zip ELSE m.zip END AS zip
+FROM r LEFT JOIN (SELECT * FROM changed WHERE back = 1) l ON r.file = l.file AND r.line_no = l.line_no
+LEFT JOIN members m ON r.user_id = m.user_id
+"""
