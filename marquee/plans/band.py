@@ -21,7 +21,7 @@ from marquee.operators.ranking import number_rows
 from marquee.plans.duckdb_sql import ctrim, genre_items, genre_match, is_male
 from marquee.plans.jobs import Run
 from marquee.sources.sinks import write_table, write_tsv
-from marquee.sources.tables import Tables
+from marquee.sources.tables import Tables, read_text_table
 
 DEFAULT_GENRES = ["Action", "Drama"]
 BAND = (4.4, 4.7)
@@ -188,12 +188,28 @@ def films_in_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return films_in_genres(Tables(spark, tables_dir).films)
 
 
-def cohort_movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def cohort_movies_in_band_job(
+    spark: SparkSession, tables_dir: str, lo: float = BAND[0], hi: float = BAND[1], out_dir: str | None = None
+) -> DataFrame:
     """Cohort ratings are written as an intermediate text table; the band query continues from it."""
     t = Tables(spark, tables_dir)
     run = Run(spark, "cohort_movies_in_band", out_dir)
     rows = run.intermediate(cohort_ratings(t.film_ratings, t.members), "cohort_ratings")
-    return run.export(movies_in_band_from(rows, t.films), ordered=True)
+    return run.export(movies_in_band_from(rows, t.films, lo=lo, hi=hi), ordered=True)
+
+
+def band_from_text_files(
+    spark: SparkSession, members_path: str, films_path: str, ratings_path: str, gender: str = "M",
+    genres: list[str] | None = None, lo: float = BAND[0], hi: float = BAND[1], out_dir: str | None = None,
+) -> DataFrame:
+    """Films of the genres whose mean among raters of one gender lies in [lo, hi], straight from '::' text files.
+
+    The result is also written as tab-separated lines; an output folder that exists is never overwritten.
+    """
+    members = read_text_table(spark, members_path, "members")
+    rows = cohort_ratings(read_text_table(spark, ratings_path, "film_ratings"), members, gender)
+    found = movies_in_band_from(rows, read_text_table(spark, films_path, "films"), genres, lo, hi)
+    return Run(spark, "band_from_text_files", out_dir).export(found, ordered=True)
 
 
 def cohort_movies_in_band_by_occupation_job(spark: SparkSession, tables_dir: str, occupation: str = "7") -> DataFrame:
@@ -202,9 +218,11 @@ def cohort_movies_in_band_by_occupation_job(spark: SparkSession, tables_dir: str
     return cohort_movies_in_band(t.film_ratings, t.members, t.films, occupation=occupation)
 
 
-def movies_in_band_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def movies_in_band_job(
+    spark: SparkSession, tables_dir: str, lo: float = BAND[0], hi: float = BAND[1], out_dir: str | None = None
+) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return Run(spark, "movies_in_band", out_dir).export(movies_in_band(t.film_ratings, t.films), ordered=True)
+    return Run(spark, "movies_in_band", out_dir).export(movies_in_band(t.film_ratings, t.films, lo, hi), ordered=True)
 
 
 def movies_in_band_seen_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import field, is_blank, split_fields
+from marquee.functions.text import empty_to_null, field, is_blank, split_fields
 
 
-def _typed(fields, schema: T.StructType, strict: bool, required: list[str] | None):
+def _typed(fields, schema: T.StructType, strict: bool, required: list[str] | None, trim: bool):
     """Typed columns by position. Strict mode raises on a missing or unparseable field itself,
     so it stops the job whether or not the session runs casts in ANSI mode."""
     cols = []
     needed = set(required or [s.name for s in schema.fields])
     for i, f in enumerate(schema.fields):
-        raw = field(fields, i)
+        is_text = isinstance(f.dataType, T.StringType)
+        raw = field(fields, i) if trim or not is_text else F.get(fields, i)
+        if not is_text and f.name not in needed:
+            raw = empty_to_null(raw)
         if not strict:
             cols.append(raw.try_cast(f.dataType).alias(f.name))
             continue
@@ -42,16 +45,19 @@ def read_delimited(
     sep: str = "::",
     strict: bool = True,
     required: list[str] | None = None,
+    trim: bool = True,
 ) -> DataFrame:
     """Read ``sep``-delimited lines into typed columns by position.
 
-    Blank lines are skipped and fields are trimmed; extra fields are ignored. In strict mode a
-    short line or an unparseable value stops the job with an error. In lenient mode such values
+    Blank lines are skipped and fields are trimmed, text fields only with ``trim``; extra fields are
+    ignored. In strict mode an unparseable value or a line without a ``required`` field (all, if none
+    are named) stops the job with an error; other empty numbers are null. In lenient mode such values
     become null and rows missing any ``required`` field are dropped.
     """
     lines = spark.read.text(path).where(~is_blank("value"))
-    fields = split_fields("value", sep)
-    out = lines.select(*_typed(fields, schema, strict, required))
+    # A projection of its own, so that each line is split once however many fields are read.
+    split = lines.select(split_fields("value", sep).alias("fields"))
+    out = split.select(*_typed(F.col("fields"), schema, strict, required, trim))
     if not strict:
         out = out.dropna(subset=required or [f.name for f in schema.fields])
     return out
