@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,22 @@ def having_between(df: DataFrame, col: str, lo: float | None, hi: float | None)
     if hi is not None:
         cond = cond & (F.col(col) <= F.lit(hi))
     return df.where(cond)
+
+
+def median_from_counts(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Per ``key``: its row count and the value at the middle rank, the lower one of two.
+
+    For values from a small range, such as stars: rows shrink to counts per value before any of them
+    is ordered, so a hot key costs no more than others.
+    """
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    of_key = Window.partitionBy(key)
+    ranked = counts.select(
+        key,
+        F.col(value).alias(out),
+        "_n",
+        F.sum("_n").over(of_key.orderBy(value)).alias("_up_to"),
+        F.sum("_n").over(of_key).alias("n_ratings"),
+    )
+    middle = F.ceil(F.col("n_ratings") / 2)
+    return ranked.where((F.col("_up_to") >= middle) & (F.col("_up_to") - F.col("_n") < middle)).select(key, "n_ratings", out)

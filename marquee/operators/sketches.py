@@ -16,14 +16,3 @@ def approx_distinct(df: DataFrame, key: str, value: str, out: str, lg_k: int = 1
     return df.groupBy(key).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("bigint").alias(out)
     )
-
-
-def approx_median(df: DataFrame, key: str, value: str, out: str, accuracy: int = 10000) -> DataFrame:
-    """Per ``key``: exact row count and an approximate median (a value of the group).
-
-    ``percentile_approx`` returns a value whose rank is within n / accuracy of the exact middle rank.
-    """
-    return df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.percentile_approx(value, 0.5, accuracy).alias(out),
-    )

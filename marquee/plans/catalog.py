@@ -116,20 +116,17 @@ def top_films_per_genre(ratings: DataFrame, films: DataFrame, k: int = 5, min_ra
 def favourite_genre_per_user(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Per user: the genre item of most of their rating rows, ties to the genre first in text order.
 
-    Ratings become (user, movie) counts, then (user, genre) counts, before the window, so a
-    user's window holds one row per genre however many ratings the account has.
+    Ratings meet their film's genre list where they are read, when the catalog is small enough, and are
+    counted by user and genre before any shuffle. A user's window holds one row per genre.
     """
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"))
-    items = films.select("movie_id", F.explode(genre_list("genres")).alias("genre"))
-    per_genre = per_pair.join(items, "movie_id").groupBy("user_id", "genre").agg(F.sum("_n").cast("bigint").alias("n_ratings"))
+    lists = films.select("movie_id", genre_list("genres").alias("_genres"))
+    rated = ratings.select("user_id", "movie_id").join(lists, "movie_id").select("user_id", F.explode("_genres").alias("genre"))
+    per_genre = rated.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n_ratings"))
     order = Window.partitionBy("user_id").orderBy(F.col("n_ratings").desc(), F.col("genre"))
     best = per_genre.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
     return best.select("user_id", "genre", "n_ratings")
 
 
-# ---------------------------------------------------------------- jobs
-
-
 def merged_film_ids(films: DataFrame) -> DataFrame:
     """Per film id the lowest id listed under the same title (``kept_id``), and how many ids share it.
 
@@ -160,6 +157,9 @@ def merged_films(films: DataFrame, ids: DataFrame, ratings: DataFrame) -> DataFr
     )
 
 
+# ---------------------------------------------------------------- jobs
+
+
 def merge_duplicate_films_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write which id each film id became, all ratings under the ids that stay, and the merged catalog."""
     t = Tables(spark, tables_dir)

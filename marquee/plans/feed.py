@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.sketches import approx_distinct, approx_median
+from marquee.operators.counting import median_from_counts
+from marquee.operators.sketches import approx_distinct
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
 from marquee.functions.text import is_blank
@@ -108,7 +109,8 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
     Exact repeats count once. ``first_rating`` is the oldest version (a null ts oldest, then the
     lower rating) and ``latest_rating`` the one ``latest_rating_per_pair`` keeps.
     """
-    versions = ratings.select(*RATING_COLUMNS).distinct()
+    # Rows of a pair are brought together once; both aggregates below work on that partitioning.
+    versions = ratings.select(*RATING_COLUMNS).repartition("user_id", "movie_id").distinct()
     packed = F.struct("ts", "rating")
     per_pair = versions.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_versions"), F.min(packed).alias("_first"), F.max(packed).alias("_last")
@@ -192,8 +194,8 @@ def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
 
 
 def approx_median_rating_per_movie(ratings: DataFrame) -> DataFrame:
-    """Per rated film: its row count and an approximate median rating taken from its ratings."""
-    return approx_median(ratings, "movie_id", "rating", "median_rating")
+    """Per rated film: its row count and its median rating, the lower one of two middle ratings."""
+    return median_from_counts(ratings, "movie_id", "rating", "median_rating")
 
 
 # ---------------------------------------------------------------- jobs
