@@ -278,8 +278,9 @@ def merge_rating_feed_job(spark: SparkSession, tables_dir: str, table_dir: str |
     """
     t = Tables(spark, tables_dir)
     table = VersionedTable(spark, table_dir or Run(spark, "merge_rating_feed").path("ratings"))
-    base = table.read() if table.current() is not None else t.film_ratings
-    table.commit(merge_rating_feed(base, t.rating_lines))
+    version = table.current()
+    base = t.film_ratings if version is None else table.read(version)
+    table.commit(merge_rating_feed(base, t.rating_lines), version or 0)
     return table.read()
 
 

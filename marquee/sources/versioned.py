@@ -3,8 +3,9 @@
 ``<path>/version=000001``, ``version=000002``, ... Each version is written by one Spark job whose
 output committer publishes ``_SUCCESS`` only after every task has committed, so readers take the
 highest version carrying that marker and never see a half-written table. A writer picks the next
-number above every existing folder, committed or not, so an interrupted write is never reused and
-two concurrent writers cannot both succeed with the same number.
+number above every existing folder, committed or not, so an interrupted write is never reused. A
+writer that names the version it started from is refused if another has been committed since. Writers
+that overlap while writing are not told apart: run one merge of a table at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from marquee.sources.batches import committed_batches, read_batches, write_batch
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
+class OutdatedBase(RuntimeError):
+    """The table has moved on from the version that a commit was computed from."""
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -55,9 +60,16 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; it becomes current when the write job commits."""
+    def commit(self, df: DataFrame, base: int | None = None) -> int:
+        """Write ``df`` as the next version; it becomes current when the write job commits.
+
+        ``base`` is the version that ``df`` was computed from, 0 for a new table. If it is no longer the
+        current one, nothing is written, since the rows of the versions in between would be lost.
+        """
         existing = self._versions()
+        current = max((v for v, done in existing if done), default=0)
+        if base is not None and base != current:
+            raise OutdatedBase(f"{self.path} is at version {current}, not {base}: merge again from there")
         nxt = (existing[-1][0] if existing else 0) + 1
         df.write.mode("errorifexists").parquet(self.version_path(nxt))
         return nxt
@@ -114,8 +126,8 @@ class ChangeLogTable:
     def compact(self) -> int:
         """Fold every committed change set into a new base version; returns the version."""
         batches = self._batches()
-        merged = self.read()
-        version = self.base.commit(merged)
+        started_from = self.base.current()
+        version = self.base.commit(self.read(), started_from)
         if batches:
             jvm, fs, _ = self.base._fs()
             mark = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version), f"{self._THROUGH}{batches[-1]}")

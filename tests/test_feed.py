@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import feed, members
 from marquee.sources.tables import FEED_LINES, FILM_RATINGS, MEMBERS
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.versioned import OutdatedBase, VersionedTable
 
 T0 = datetime.datetime(2026, 1, 1)
 
@@ -109,6 +109,17 @@ MEMBER_LINES = [
 ]
 
 
+def test_a_merge_from_an_outdated_version_is_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.commit(spark.range(3), base=0) == 1
+    first, second = (table.read(1).unionByName(spark.range(n, n + 1)) for n in (10, 20))
+    assert table.commit(first, base=1) == 2
+    with pytest.raises(OutdatedBase):
+        table.commit(second, base=1)
+    table.commit(table.read(2).unionByName(spark.range(20, 21)), base=2)
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 20]
+
+
 def test_upsert_members(spark):
     stored = spark.createDataFrame([(1, "M", 25, "4", "01001"), (2, " F ", None, None, None)], MEMBERS)
     lines = spark.createDataFrame(MEMBER_LINES, FEED_LINES)
