@@ -1,9 +1,10 @@
 """Find secrets in texts by fixed patterns and by reading assignments as source code would.
 
 The fixed patterns find long values after telling words, access keys and hexadecimal runs. Beside them a
-small lexer reads ``name = "literal"`` pairs as they stand in source and configuration files, follows
-constants that are joined or copied into other names, and scores a literal by how sensitive the names it
-reaches are and how random it looks. This finds split secrets and names the patterns don't know.
+small lexer reads ``name = "literal"`` pairs as they stand in source and configuration files, and lines
+like ``name=value`` or ``name: value`` without quotes. It follows constants that are joined or copied into
+other names, and scores a literal by how sensitive the names it reaches are and how random it looks. This
+finds split secrets and names the patterns don't know.
 """
 
 from __future__ import annotations
@@ -42,6 +43,17 @@ STATEMENT = re.compile(
     re.ASCII,
 )
 OPERAND = re.compile(r""""([^"\n]*)"|'([^'\n]*)'|([A-Za-z_]\w*)""", re.ASCII)
+# A line that sets a name to a value without quotes, perhaps commented out or an item of a list.
+SETTING = re.compile(
+    r"""^[\x20\t#;/-]*(?:(?:export|set|ENV)[\x20\t]+)?["']?([A-Za-z_][\w.-]*)["']?([\x20\t]*)(?::=|=>|[=:])[\x20\t]*"""
+    r"""([^\s"'][^\r\n]*)""",
+    re.ASCII | re.MULTILINE,
+)
+COMMENT = re.compile(r"[\x20\t](?:[#;]|//)")
+JOINED = re.compile(r"""(?:"[^"]*"|'[^']*'|[A-Za-z_]\w*)(?:\+(?:"[^"]*"|'[^']*'|[A-Za-z_]\w*))*[,;]?""", re.ASCII)
+# Values that are computed: calls and lookups, or variables and attributes of several words.
+COMPUTED = re.compile(r"[A-Za-z_][\w.]*[(\[].*[)\]][,;]?|[A-Za-z]*[._][A-Za-z._]*[,;]?", re.ASCII)
+VARIABLE = re.compile(r"\$(?:[A-Z_][A-Z0-9_]*|\{[^{}]*\}|\(.*\))", re.ASCII)
 LEAST_CHARS, LEAST_SCORE = 8, 5.0
 
 
@@ -67,22 +79,49 @@ def sensitivity(name: str) -> int:
     return max((weight for part, weight in SENSITIVE.items() if part in name), default=0)
 
 
+def unquoted_value(text: str, setting: re.Match, constants: dict[str, list[tuple[int, int]]]) -> tuple[int, int] | None:
+    """Where the value of ``setting`` stands, up to a comment; None if it has blanks or refers to something else."""
+    start = setting.start(3)
+    comment = COMMENT.search(text, start, setting.end())
+    value = text[start : comment.start() if comment else setting.end()].rstrip()
+    if " " in value or VARIABLE.fullmatch(value):
+        return None
+    if JOINED.fullmatch(value) and ('"' in value or "'" in value or all(name in constants for name in value.rstrip(",;").split("+"))):
+        return None
+    # Source code has blanks before the sign, or a comma or semicolon after the value.
+    if (setting[2] or value.endswith((",", ";"))) and COMPUTED.fullmatch(value) and ("(" in value or "[" in value or sensitivity(value)):
+        return None
+    return start, start + len(value)
+
+
 def literal_spans(text: str) -> list[tuple[int, int, str]]:
     """Literals that reach a sensitive name, directly or through constants, and look random enough."""
     lower = text.lower()
-    if not any(part in lower for part in SENSITIVE) or ('"' not in text and "'" not in text):
+    if not any(part in lower for part in SENSITIVE) or ("=" not in text and ":" not in text):
         return []
     # For each name, the literals its value is made of.
     constants: dict[str, list[tuple[int, int]]] = {}
     found: set[tuple[int, int]] = set()
-    for statement in STATEMENT.finditer(text):
+    # By the place of the name; a line without quotes comes before the same line read as source code.
+    statements = sorted([*SETTING.finditer(text), *STATEMENT.finditer(text)], key=lambda m: m.start(1))
+    read = -1
+    for statement in statements:
+        if statement.start(1) == read:
+            continue
         parts: list[tuple[int, int]] = []
-        for operand in OPERAND.finditer(text, statement.start(2), statement.end(2)):
-            if operand[3]:
-                parts += constants.get(operand[3], [])
-            else:
-                group = 1 if operand[1] is not None else 2
-                parts.append(operand.span(group))
+        if statement.re is SETTING:
+            value_span = unquoted_value(text, statement, constants)
+            if not value_span:
+                continue
+            parts.append(value_span)
+            read = statement.start(1)
+        else:
+            for operand in OPERAND.finditer(text, statement.start(2), statement.end(2)):
+                if operand[3]:
+                    parts += constants.get(operand[3], [])
+                else:
+                    group = 1 if operand[1] is not None else 2
+                    parts.append(operand.span(group))
         parts = list(dict.fromkeys(parts))
         constants[statement[1]] = parts
         value = "".join(text[start:end] for start, end in parts)
