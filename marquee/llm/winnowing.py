@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing.
 
-Every run of five words is hashed, and of each window of sixteen neighbouring hashes the least is kept,
-the rightmost where several are least. Two texts that share twenty words in a row therefore share a
-fingerprint, wherever the passage stands.
+Every run of eight characters is hashed, blanks left out, and of each window of sixteen neighbouring hashes
+the least is kept, the rightmost where several are least. Two texts that share 23 such characters in a row
+therefore share a fingerprint, wherever the passage stands and whether or not the script puts blanks
+between words.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.llm.decision_list import let, words_of
+from marquee.llm.decision_list import BLANK, let
 
-GRAM_WORDS = 5
+GRAM_CHARS = 8
+# Takes one character after the other, and with each the gram that starts there.
+GRAM = rf"(?s)(?=(.{{{GRAM_CHARS}}}))."
 DOUBLINGS = 4
 WINDOW_HASHES = 1 << DOUBLINGS
 LOW_BITS = (1 << 32) - 1
@@ -24,33 +27,30 @@ def minima_of_pairs(distance: int):
 
 
 def fingerprints(text: Column) -> Column:
-    """Selected hashes of ``text`` in order, an array of ``position`` (in words, from 0) and ``hash``.
+    """Selected hashes of ``text`` in order, an array of ``position`` (in characters that are no
+    blanks, from 0) and ``hash``.
 
-    Null, empty and blank texts have none. A text of fewer than five words is one gram, and one with
+    Null, empty and blank texts have none. A text of fewer than eight characters is one gram, and one with
     fewer grams than a window is one window.
     """
 
-    def of_words(words: Column) -> Column:
-        single = F.transform(words, lambda word: F.xxhash64(word))
-        grams = let(
-            single, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, GRAM_WORDS))))
-        )
-        return let(F.slice(grams, 1, F.greatest(F.size(words) - (GRAM_WORDS - 1), F.lit(1))), selected)
+    def grams_of(chars: Column) -> Column:
+        return F.when(F.length(chars) < GRAM_CHARS, F.array(chars)).otherwise(F.regexp_extract_all(chars, F.lit(GRAM), F.lit(1)))
 
     def selected(grams: Column) -> Column:
         # The upper half orders by hash; the lower half makes the rightmost of equal ones the least.
         least = F.transform(
-            grams, lambda x, i: x.bitwiseAND(F.lit(0x7FFFFFFF << 32)).bitwiseOR(F.lit(LOW_BITS) - i)
+            grams, lambda x, i: F.xxhash64(x).bitwiseAND(F.lit(0x7FFFFFFF << 32)).bitwiseOR(F.lit(LOW_BITS) - i)
         )
         for step in range(DOUBLINGS):
             least = let(least, minima_of_pairs(1 << step))
         windows = F.slice(least, 1, F.greatest(F.size(grams) - (WINDOW_HASHES - 1), F.lit(1)))
         positions = F.transform(F.array_distinct(windows), lambda x: (F.lit(LOW_BITS) - x.bitwiseAND(F.lit(LOW_BITS))).cast("int"))
-        return F.transform(positions, lambda p: F.struct(p.alias("position"), F.get(grams, p).alias("hash")))
+        return F.transform(positions, lambda p: F.struct(p.alias("position"), F.xxhash64(F.get(grams, p)).alias("hash")))
 
-    words = words_of(F.coalesce(text, F.lit("")))
+    chars = F.regexp_replace(F.coalesce(text, F.lit("")), BLANK, "")
     none = F.lit(None).cast("array<struct<position:int,hash:bigint>>")
-    found = let(words, lambda w: F.when(F.size(w) > 0, of_words(w)).otherwise(none))
+    found = let(chars, lambda c: F.when(c != "", let(grams_of(c), selected)).otherwise(none))
     return F.coalesce(found, F.array().cast("array<struct<position:int,hash:bigint>>"))
 
 

@@ -78,18 +78,17 @@ def plain_selection(hashes):
 def test_winnowing_selects_rightmost_minima(spark, odd_documents):
     one_gram_each = odd_documents.select("doc_id", "text", winnowing.fingerprints(F.col("text")).alias("f")).collect()
     for r in one_gram_each:
-        words = WORD.findall(r.text or "")
-        grams = [words[i : i + 5] for i in range(max(1, len(words) - 4))] if words else []
-        frame = spark.createDataFrame([(i, g) for i, g in enumerate(grams)], "i int, g array<string>")
-        single = F.transform("g", lambda w: F.xxhash64(w))
-        hashed = frame.select("i", F.xxhash64(*(F.get(single, F.lit(k)) for k in range(5))).alias("h"))
+        chars = "".join(WORD.findall(r.text or ""))
+        grams = [chars[i : i + 8] for i in range(max(1, len(chars) - 7))] if chars else []
+        hashed = spark.createDataFrame(list(enumerate(grams)), "i int, g string").select("i", F.xxhash64("g").alias("h"))
         hashes = [x.h for x in sorted(hashed.collect(), key=lambda x: x.i)]
         want = [(p, hashes[p]) for p in plain_selection(hashes)] if hashes else []
         assert [tuple(x) for x in r.f] == want, r.doc_id
 
 
 def test_shared_passage_shares_a_fingerprint(make_documents):
-    passage = " ".join(f"p{i}" for i in range(20))
-    texts = [" ".join([*(f"{side}{i}" for i in range(40)), passage, *(f"{side}{i}" for i in range(40, 70))]) for side in "ab"]
-    rows = make_documents(texts).select(winnowing.fingerprints(F.col("text"))["hash"].alias("h")).collect()
-    assert set(rows[0].h) & set(rows[1].h)
+    long = " ".join(f"p{i}" for i in range(20))
+    for passage in (long, "a short line of only seven words", "没有空格的文字也要能找到共同的段落所以按字符计算指纹"):
+        texts = [" ".join(f"{side}{i}" for i in range(40)) + passage + " ".join(f"{side}{i}" for i in range(40, 70)) for side in "ab"]
+        rows = make_documents(texts).select(winnowing.fingerprints(F.col("text"))["hash"].alias("h")).collect()
+        assert set(rows[0].h) & set(rows[1].h), passage
