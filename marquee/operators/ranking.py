@@ -8,8 +8,8 @@
   its value is at least as good as the k-th best value counted with multiplicity.
 * ``dense_rank_at_most`` - rows whose value is among the k best *distinct* values, by the same
   cut-off over the distinct values.
-* ``number_rows`` - 1, 2, 3, ... in key order without a single-task window: rows are bucketed by
-  a range of the key, numbered inside each bucket, and shifted by the sizes of earlier buckets.
+* ``number_rows`` - 1, 2, 3, ... in key order without a window over the rows: they are sorted in
+  ranges of like size, and each range is shifted by the sizes of earlier ones.
 """
 
 from __future__ import annotations
@@ -17,6 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import new_run_folder
+
+# What monotonically_increasing_id leaves for the place inside a partition.
+PLACE_BITS = 33
+
 
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows by ``order`` (fewer when fewer exist)."""
@@ -41,28 +46,22 @@ def dense_rank_at_most(df: DataFrame, measure: str, k: int, descending: bool = F
     return df.where(cond)
 
 
-def number_rows(df: DataFrame, key: str, out: str = "seq", bucket_bits: int = 16) -> DataFrame:
-    """Number rows 1, 2, ... by a unique whole-number ``key``, ascending.
+def number_rows(df: DataFrame, *order: str | Column, out: str = "seq") -> DataFrame:
+    """All rows of ``df``, numbered 1, 2, ... by ``order``, ascending with nulls first.
 
-    Buckets are ranges of 2**bucket_bits consecutive key values, so with a unique key no bucket
-    holds more than that many rows, whatever the data size. Bucket sizes form a small table (one
-    row per occupied bucket) whose running sum gives each bucket's offset. Rows with a null key
-    have no place in the order and are left out.
+    Rows are dealt into ranges whose bounds Spark samples from the data, so no task holds more than its
+    share however the keys are spread, and each range is sorted and stored in the shared work folder. The
+    stored sizes (one row per range) then tell each range how many rows come before it. Rows that are equal
+    in ``order`` share a range; name enough columns to tell rows apart.
     """
-    bucket = F.shiftright(F.col(key), bucket_bits)
-    rows = df.where(F.col(key).isNotNull()).withColumn("_bucket", bucket)
-    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    return (
-        rows.withColumn("_local", within)
-        .join(offsets, "_bucket")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
-    )
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range number in the upper bits, place inside the range in the lower 33.
+    path = f"{new_run_folder(df.sparkSession, 'numbered')}/table"
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    numbered = placed.join(F.broadcast(starts), "_range").withColumn(out, F.col("_start") + place + 1)
+    return numbered.drop("_range", "_place", "_start")

@@ -42,7 +42,7 @@ def cohort_users(members: DataFrame, gender: str = "M") -> DataFrame:
 
 def number_cohort_users(members: DataFrame, gender: str = "M") -> DataFrame:
     """Cohort members numbered 1, 2, ... by user_id ascending."""
-    return number_rows(cohort(members, gender).select("user_id"), "user_id", "seq")
+    return number_rows(cohort(members, gender).select("user_id"), "user_id")
 
 
 def cohort_ratings(ratings: DataFrame, members: DataFrame, gender: str = "M", occupation: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def genre_films_numbered(films: DataFrame) -> DataFrame:
     repeated id keeps all its rows, each with the same count.
     """
     kept = films_in_genres(films).select("movie_id", "title")
-    numbered = number_rows(kept.select("movie_id").distinct(), "movie_id", "n_seen")
+    numbered = number_rows(kept.select("movie_id").distinct(), "movie_id", out="n_seen")
     return kept.join(numbered, "movie_id")
 
 

@@ -1,6 +1,7 @@
 """Hand-checked answers on the golden data set, in the order each query promises."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import activity, band, catalog, zips
 from tests import golden
@@ -92,13 +93,31 @@ def test_genre_films_running_distinct_keeps_repeated_ids(spark, t):
     assert got == [(1, 1), (3, 2), (3, 2), (4, 3), (10, 4)]
 
 
-def test_numbering_spans_buckets(spark):
+def test_numbering_of_sparse_keys(spark):
     from marquee.operators.ranking import number_rows
 
-    ids = [1, 2, 70_000, 70_001, 1 << 20, -5, None]
+    ids = [1, 2, 70_000, 70_001, 1 << 20, -5, (1 << 62) + 1, (1 << 62) + 2, None]
+    df = spark.createDataFrame([(i,) for i in ids], "k bigint").repartition(3)
+    got = sorted((r.k, r.seq) for r in number_rows(df.where("k is not null"), "k").collect())
+    assert got == [(k, i + 1) for i, k in enumerate(sorted(ids[:-1]))]
+    assert [r.seq for r in number_rows(df, "k").where("k is null").collect()] == [1]
+    assert number_rows(df.limit(0), "k").count() == 0
+
+
+def test_sparse_keys_are_numbered_by_many_tasks(spark, tmp_path, monkeypatch):
+    from marquee.operators import ranking
+
+    ids = [(i * 2_654_435_761 % (1 << 32)) << 30 for i in range(20_000)]
     df = spark.createDataFrame([(i,) for i in ids], "k bigint")
-    got = sorted((r.k, r.seq) for r in number_rows(df, "k", bucket_bits=16).collect())
-    assert got == [(-5, 1), (1, 2), (2, 3), (70_000, 4), (70_001, 5), (1 << 20, 6)]
+    monkeypatch.setattr(ranking, "new_run_folder", lambda *_: str(tmp_path))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = ranking.number_rows(df, "k", out="n")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(str(tmp_path / "table")).groupBy(F.input_file_name().alias("file")).count()
+    assert max(r["count"] for r in stored.collect()) < 8_000
+    assert [r.k for r in numbered.orderBy("n").collect()] == sorted(ids)
 
 
 def test_band_job_writes_its_side_outputs(spark, t, tmp_path):

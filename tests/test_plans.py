@@ -57,9 +57,10 @@ def test_per_genre_top_k_is_limited_inside_tasks(t):
     assert "WindowGroupLimit" in p
 
 
-def test_numbering_windows_are_partitioned_by_bucket(t):
+def test_numbering_moves_no_rows_for_its_window(t):
     p = plan(band.number_cohort_users(t.members))
-    assert "windowspecdefinition(_bucket" in p
+    # The one window runs over the sizes of ranges, after they are counted.
+    assert p.count("Window ") == 1 and "HashAggregate(keys=[_range" in p and "SortMergeJoin" not in p
 
 
 def test_broadcast_only_behind_a_bound(spark):
