@@ -21,6 +21,10 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Compute ``df`` once into a Parquet table and continue from that."""
+        return self.spark.read.schema(df.schema).parquet(write_table(df, self.path(name)))
+
     def export(self, df: DataFrame, name: str = "output", ordered: bool = False) -> DataFrame:
         """Compute ``df`` once into a Parquet table, write that as tab-separated text, return it.
 
