@@ -35,16 +35,20 @@ def _committed(spark: SparkSession, folder: str) -> str | None:
     return name and f"{folder}/{name}"
 
 
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id to the one committed folder that represents it."""
+def committed_batches(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Batch id to the one committed folder that represents it, for ids above ``after``."""
     _, fs, path = _fs(spark, root)
     if not fs.exists(path):
         return {}
     names = [m for m in (_BATCH.match(status.getPath().getName()) for status in fs.listStatus(path)) if m]
-    found = {int(m[1]): _committed(spark, f"{root.rstrip('/')}/{m[0]}") for m in names}
+    found = {int(m[1]): _committed(spark, f"{root.rstrip('/')}/{m[0]}") for m in names if int(m[1]) > after}
     return {batch_id: folder for batch_id, folder in found.items() if folder}
 
 
+def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return _committed(spark, f"{root.rstrip('/')}/batch-{batch_id:09d}") is not None
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write one batch's rows unless that batch has already committed; returns its folder."""
     folder = f"{root.rstrip('/')}/batch-{batch_id:09d}"
@@ -58,7 +62,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, after: int = -1) -> DataFrame:
     """All committed batches with an id above ``after``, read with ``schema``."""
-    paths = [p for b, p in sorted(committed_batches(spark, root).items()) if b > after]
+    paths = [p for _, p in sorted(committed_batches(spark, root, after).items())]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.batches import committed_batches, read_batches, write_batch
+from marquee.sources.batches import batch_committed, committed_batches, write_batch
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -94,9 +94,6 @@ class ChangeLogTable:
         self.changes = f"{self.path}/changes"
         self.merge = merge
 
-    def _batches(self) -> list[int]:
-        return sorted(committed_batches(self.spark, self.changes))
-
     def _through(self, version: int) -> int:
         jvm, fs, _ = self.base._fs()
         folder = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version))
@@ -114,22 +111,27 @@ class ChangeLogTable:
         """Write one batch's change set; a replay of a committed batch writes nothing."""
         write_batch(rows, self.changes, batch_id)
 
+    def covers(self, batch_id: int) -> bool:
+        """Whether the batch's change set has been committed."""
+        return batch_committed(self.spark, self.changes, batch_id)
+
     def read(self) -> DataFrame:
         version = self.base.current()
         base = self.base.read(version)
-        through = self._through(version)
-        if not [b for b in self._batches() if b > through]:
+        paths = committed_batches(self.spark, self.changes, self._through(version))
+        if not paths:
             return base
-        changes = read_batches(self.spark, self.changes, base.schema, after=through)
+        changes = self.spark.read.schema(base.schema).parquet(*paths.values())
         return self.merge(base.unionByName(changes))
 
     def compact(self) -> int:
-        """Fold every committed change set into a new base version; returns the version."""
-        batches = self._batches()
+        """Fold the change sets committed since the last version into a new one; returns the current version."""
         started_from = self.base.current()
+        batches = committed_batches(self.spark, self.changes, self._through(started_from))
+        if not batches:
+            return started_from
         version = self.base.commit(self.read(), started_from)
-        if batches:
-            jvm, fs, _ = self.base._fs()
-            mark = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version), f"{self._THROUGH}{batches[-1]}")
-            fs.create(mark).close()
+        jvm, fs, _ = self.base._fs()
+        mark = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version), f"{self._THROUGH}{max(batches)}")
+        fs.create(mark).close()
         return version

@@ -7,9 +7,12 @@ over all lines, whatever the batch boundaries, redeliveries and restarts.
 import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marquee.plans import feed
+from marquee.sources import batches
+from marquee.sources.delivered import DeliveredLines
 from marquee.sources.tables import FEED_LINES, FILM_RATINGS
 from marquee.streaming import feed_stream as fs
 from tests.frames import assert_same_rows
@@ -113,5 +116,67 @@ def test_no_line_is_too_late_or_misled_by_a_future_one(spark, tmp_path, landing)
             job(spark, path, out, checkpoint)
     # Each day has seven valid lines, one of them delivered twice.
     assert fs.read_ingested(spark, jobs[0][1]).count() == 15
-    assert fs.hourly_from_updates(spark, jobs[1][1]).agg(F.sum("n_ratings")).first()[0] == 15
+    # The folder came when its hours were final, so its lines are set aside; the line dated ahead closed none.
+    assert fs.hourly_from_updates(spark, jobs[1][1]).agg(F.sum("n_ratings")).first()[0] == 8
+    assert fs.late_ratings(spark, jobs[1][1]).count() == 7
     assert fs.active_users_from_updates(spark, jobs[2][1], n=1).agg(F.sum("n_ratings")).first()[0] == 15
+
+
+def stored(spark, folder):
+    """Every row of every file under a batch folder, whatever readers make of it."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(folder)
+
+
+def test_copies_in_later_batches_add_no_row(spark, tmp_path, landing):
+    path, drop = landing
+    out, users, hours = (str(tmp_path / name) for name in ("out", "users", "hours"))
+    for days in ([0, 1], [1], [0, 2], [2]):
+        drop(days)
+        fs.ingest_rating_lines(spark, path, out, str(tmp_path / "c1"))
+        fs.active_user_stream(spark, path, users, str(tmp_path / "c2"), compact_every=3)
+        fs.hourly_rating_stream(spark, path, hours, str(tmp_path / "c3"), compact_every=3)
+    expected = feed.parse_rating_lines(all_lines(spark, range(3)))
+    assert_same_rows(stored(spark, f"{out}/ratings").toPandas(), expected.toPandas())
+    assert stored(spark, f"{out}/quarantine").count() == 3
+    assert fs.active_users_from_updates(spark, users, n=1).agg(F.sum("n_ratings")).first()[0] == 21
+    assert fs.hourly_from_updates(spark, hours).agg(F.sum("n_ratings")).first()[0] == 21
+
+
+def test_every_batch_writes_the_counts_it_changed(spark, tmp_path, landing):
+    path, drop = landing
+    out, ckpt = str(tmp_path / "users"), str(tmp_path / "ckpt")
+    drop([0])
+    fs.active_user_stream(spark, path, out, ckpt)
+    one = [("ratings-77.dat", 1, "101::1::5::1767225600", T0), ("ratings-77.dat", 2, "900::1::5::1767225600", T0)]
+    spark.createDataFrame(one, FEED_LINES).coalesce(1).write.mode("append").parquet(path)
+    fs.active_user_stream(spark, path, out, ckpt)
+    last = max(batches.committed_batches(spark, f"{out}/totals/changes").items())[1]
+    assert sorted(map(tuple, spark.read.parquet(last).collect())) == [(101, 4), (900, 1)]
+
+
+def test_a_batch_stopped_halfway_is_written_again_as_it_was(spark, tmp_path, landing, monkeypatch):
+    path, drop = landing
+    drop([0])
+    jobs = [(fs.ingest_rating_lines, "out"), (fs.active_user_stream, "users"), (fs.hourly_rating_stream, "hours")]
+    with monkeypatch.context() as stopped:
+        # The outputs are written, the index is not.
+        stopped.setattr(DeliveredLines, "take", lambda *_: 1 / 0)
+        for job, name in jobs:
+            with pytest.raises(StreamingQueryException):
+                job(spark, path, str(tmp_path / name), str(tmp_path / f"{name}-c"))
+    drop([0, 1])
+    for job, name in jobs:
+        job(spark, path, str(tmp_path / name), str(tmp_path / f"{name}-c"))
+    assert stored(spark, str(tmp_path / "out/ratings")).count() == 14
+    assert fs.active_users_from_updates(spark, str(tmp_path / "users"), n=1).agg(F.sum("n_ratings")).first()[0] == 14
+    assert fs.hourly_from_updates(spark, str(tmp_path / "hours")).agg(F.sum("n_ratings")).first()[0] == 14
+
+
+def test_final_hours(spark, tmp_path, landing):
+    path, drop = landing
+    out, ckpt = str(tmp_path / "hours"), str(tmp_path / "ckpt")
+    drop([0, 20, 40])
+    fs.hourly_rating_stream(spark, path, out, ckpt)
+    hours = {r.hour: r.n_ratings for r in fs.hourly_from_updates(spark, out, final_only=True).collect()}
+    # Of the line 20 days before the first day, of that day, and of the line 20 days before the second.
+    assert hours == {T0 - datetime.timedelta(days=20): 1, T0 - datetime.timedelta(hours=1): 5, T0: 2}
