@@ -168,6 +168,18 @@ def cohort_raters_per_movie(ratings: DataFrame, members: DataFrame) -> DataFrame
     )
 
 
+def cohort_raters_by_id_range(ratings: DataFrame, members: DataFrame, bits: int = 16) -> DataFrame:
+    """The lists of ``cohort_raters_per_movie`` cut into ranges of 2**``bits`` user ids, a row for each range.
+
+    However many raters a film has, no row holds more than one range of them. ``id_range`` orders a film's rows;
+    their lists, one after another, are the film's whole list.
+    """
+    id_range = numeric_chunk("user_id", bits).alias("id_range")
+    per_range = cohort_ratings(ratings, members).groupBy("movie_id", id_range)
+    raters = F.array_join(F.sort_array(F.collect_list("user_id")).cast("array<string>"), "::").alias("raters")
+    return per_range.agg(F.count(F.lit(1)).alias("n_entries"), raters)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -261,6 +273,12 @@ def cohort_raters_per_movie_job(spark: SparkSession, tables_dir: str) -> DataFra
     return cohort_raters_per_movie(t.film_ratings, t.members)
 
 
+def cohort_raters_by_id_range_job(spark: SparkSession, tables_dir: str, bits: int = 16) -> DataFrame:
+    """The ids of each film's male raters, in rows of one id range each."""
+    t = Tables(spark, tables_dir)
+    return cohort_raters_by_id_range(t.film_ratings, t.members, bits)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _COHORT = f"SELECT * FROM members WHERE {is_male()}"
@@ -320,6 +338,12 @@ SELECT movie_id, count(*) AS n_entries, string_agg(CAST(user_id AS VARCHAR), '::
 FROM ({_COHORT_RATINGS}) GROUP BY movie_id
 """
 
+COHORT_RATERS_BY_ID_RANGE_SQL = f"""
+SELECT movie_id, user_id >> 16 AS id_range, count(*) AS n_entries,
+       string_agg(CAST(user_id AS VARCHAR), '::' ORDER BY user_id) AS raters
+FROM ({_COHORT_RATINGS}) GROUP BY ALL
+"""
+
 COHORT_GENRE_MEANS_SQL = f"""
 WITH c AS (SELECT user_id FROM ({_COHORT})),
      g AS (SELECT movie_id, unnest({genre_items('genres')}) AS genre FROM films),

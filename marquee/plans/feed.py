@@ -10,12 +10,14 @@ from marquee.operators.sketches import approx_distinct
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
 from marquee.functions.text import is_blank
+from marquee.sources.bucketed import BucketedTable
 from marquee.sources.feed import classify_rating_lines, parse_rating_feed, sorted_rating_feed, strict_ratings
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import Tables
-from marquee.sources.versioned import VersionedTable
+from marquee.sources.versioned import ChangeLogTable
 
-RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
+PAIR = ["user_id", "movie_id"]
+RATING_COLUMNS = [*PAIR, "rating", "ts"]
 PARSED_COLUMNS = ["file", "line_no", "user_id", "movie_id", "rating", "ts", "received_at"]
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -55,11 +57,10 @@ def scan_rating_lines_strict(lines: DataFrame) -> DataFrame:
 
 def latest_rating(rows: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): latest ts (null oldest), then greatest rating."""
-    pair = ["user_id", "movie_id"]
     # Dealt out once by pair; numbers as buffers keep both steps in hash aggregates, without sorting.
-    at_time = rows.repartition(*pair).groupBy(*pair, "ts").agg(F.max("rating").alias("rating"))
+    at_time = rows.repartition(*PAIR).groupBy(*PAIR, "ts").agg(F.max("rating").alias("rating"))
     moment = F.coalesce(F.unix_micros("ts"), F.lit(-(1 << 63)))
-    best = at_time.groupBy(*pair).agg(F.max_by("rating", moment).alias("rating"), F.max("ts").alias("ts"))
+    best = at_time.groupBy(*PAIR).agg(F.max_by("rating", moment).alias("rating"), F.max("ts").alias("ts"))
     return best.select(*RATING_COLUMNS)
 
 
@@ -69,6 +70,27 @@ def merge_rating_feed(ratings: DataFrame, lines: DataFrame) -> DataFrame:
     return latest_rating(ratings.select(*RATING_COLUMNS).unionByName(feed))
 
 
+class RatingsTable(ChangeLogTable):
+    """Stored ratings, one per user and film, with the change sets of later merges.
+
+    The stored rows are bucketed by user and film, so merging changes into them when read shuffles the
+    changes alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, latest_rating)
+        self.base = BucketedTable(spark, f"{self.path}/base", PAIR)
+
+    def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*PAIR, F.struct("ts", "rating").alias(name))
+
+        both = packed(base, "_stored").join(packed(latest_rating(changes), "_new"), PAIR, "full_outer")
+        # A missing time is older than any, and of equal times the greater rating counts.
+        best = both.select(*PAIR, F.greatest("_stored", "_new").alias("_best"))
+        return best.select(*PAIR, "_best.rating", "_best.ts")
+
+
 def dedupe_film_ratings(ratings: DataFrame) -> DataFrame:
     """Stored ratings without exact repeats (a null ts equals a null ts)."""
     return ratings.select(*RATING_COLUMNS).distinct()
@@ -268,19 +290,26 @@ def dedupe_film_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_film_ratings(Tables(spark, tables_dir).film_ratings)
 
 
-def merge_rating_feed_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge the feed into a versioned ratings table and return the committed version.
+def merge_rating_feed_job(
+    spark: SparkSession, tables_dir: str, table_dir: str | None = None, compact_every: int = 30
+) -> DataFrame:
+    """Merge the feed into a ratings table and return the merged rows.
 
-    The first run seeds the table from the stored ratings. Each merge writes a complete new
-    version, visible only once its write has committed, so a stopped run leaves the previous
-    version current and a re-run repeats the merge from it. Merging an already merged feed gives
+    The first run stores the merged table. Later runs commit the feed's latest ratings as one change set, so a
+    small feed writes little; every ``compact_every`` of them the changes are folded into a new version. Each
+    commit is one step, so a stopped run leaves the table as it was. Merging an already merged feed gives
     the same rows, because every pair keeps its latest rating either way.
     """
     t = Tables(spark, tables_dir)
-    table = VersionedTable(spark, table_dir or Run(spark, "merge_rating_feed").path("ratings"))
-    version = table.current()
-    base = t.film_ratings if version is None else table.read(version)
-    table.commit(merge_rating_feed(base, t.rating_lines), version or 0)
+    table = RatingsTable(spark, table_dir or Run(spark, "merge_rating_feed").path("ratings"))
+    feed = parse_rating_lines(t.rating_lines).select(*RATING_COLUMNS)
+    if not table.seeded():
+        table.seed(t.film_ratings.select(*RATING_COLUMNS).unionByName(feed))
+        return table.read()
+    batch = table.next_batch()
+    table.append(latest_rating(feed), batch)
+    if (batch + 1) % compact_every == 0:
+        table.compact()
     return table.read()
 
 

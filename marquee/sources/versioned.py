@@ -71,9 +71,23 @@ class VersionedTable:
         if base is not None and base != current:
             raise OutdatedBase(f"{self.path} is at version {current}, not {base}: merge again from there")
         nxt = (existing[-1][0] if existing else 0) + 1
-        df.write.mode("errorifexists").parquet(self.version_path(nxt))
+        self._write(df, self.version_path(nxt))
         return nxt
 
+    def _write(self, df: DataFrame, path: str) -> None:
+        df.write.mode("errorifexists").parquet(path)
+
+    def _mark(self, folder: str, name: str) -> None:
+        """Leave an empty file, whose name says something about the version, in its folder."""
+        jvm, fs, _ = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(folder, name)).close()
+
+    def _marked(self, folder: str, prefix: str) -> int | None:
+        """The highest number behind ``prefix`` among the marks of a version."""
+        jvm, fs, _ = self._fs()
+        names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder))]
+        return max((int(name[len(prefix):]) for name in names if name.startswith(prefix)), default=None)
+
 
 class ChangeLogTable:
     """A versioned base table plus per-batch change sets, merged when read.
@@ -95,10 +109,13 @@ class ChangeLogTable:
         self.merge = merge
 
     def _through(self, version: int) -> int:
-        jvm, fs, _ = self.base._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version))
-        marks = [s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().startswith(self._THROUGH)]
-        return max((int(m[len(self._THROUGH):]) for m in marks), default=-1)
+        last = self.base._marked(self.base.version_path(version), self._THROUGH)
+        return -1 if last is None else last
+
+    def next_batch(self) -> int:
+        """The number after all change sets so far."""
+        through = self._through(self.base.current())
+        return max(committed_batches(self.spark, self.changes, through), default=through) + 1
 
     def seeded(self) -> bool:
         return self.base.current() is not None
@@ -121,7 +138,9 @@ class ChangeLogTable:
         paths = committed_batches(self.spark, self.changes, self._through(version))
         if not paths:
             return base
-        changes = self.spark.read.schema(base.schema).parquet(*paths.values())
+        return self.merged(base, self.spark.read.schema(base.schema).parquet(*paths.values()))
+
+    def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return self.merge(base.unionByName(changes))
 
     def compact(self) -> int:
@@ -131,7 +150,5 @@ class ChangeLogTable:
         if not batches:
             return started_from
         version = self.base.commit(self.read(), started_from)
-        jvm, fs, _ = self.base._fs()
-        mark = jvm.org.apache.hadoop.fs.Path(self.base.version_path(version), f"{self._THROUGH}{max(batches)}")
-        fs.create(mark).close()
+        self.base._mark(self.base.version_path(version), f"{self._THROUGH}{max(batches)}")
         return version

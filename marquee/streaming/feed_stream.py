@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.plans.feed import MICROS_PER_DAY, MICROS_PER_HOUR, PARSED_COLUMNS, RATING_COLUMNS, latest_rating, utc_hour
+from marquee.plans.feed import MICROS_PER_DAY, MICROS_PER_HOUR, PARSED_COLUMNS, RATING_COLUMNS, RatingsTable, utc_hour
 from marquee.sources.batches import read_batches, write_batch
 from marquee.sources.delivered import DeliveredLines
 from marquee.sources.feed import classify_rating_lines, malformed_lines, valid_ratings
@@ -142,9 +142,9 @@ def merge_rating_stream(
     return _run(writer, available_now)
 
 
-def ratings_change_log(spark: SparkSession, table_dir: str) -> ChangeLogTable:
+def ratings_change_log(spark: SparkSession, table_dir: str) -> RatingsTable:
     """The merged ratings table kept by ``merge_rating_stream``; ``.read()`` gives its rows."""
-    return ChangeLogTable(spark, table_dir, latest_rating)
+    return RatingsTable(spark, table_dir)
 
 
 def _totals(spark: SparkSession, path: str, key: str, values: str) -> ChangeLogTable:

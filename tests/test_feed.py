@@ -4,6 +4,7 @@ The feed lines below are made up for the tests, including deliberately broken on
 """
 
 import datetime
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -187,4 +188,27 @@ def test_merge_job_rerun_leaves_rows_unchanged(spark, tmp_path):
     once = sorted(map(tuple, feed.merge_rating_feed_job(spark, str(folder), table_dir).collect()), key=repr)
     twice = sorted(map(tuple, feed.merge_rating_feed_job(spark, str(folder), table_dir).collect()), key=repr)
     assert once == twice and len(once) == 4
-    assert VersionedTable(spark, table_dir).current() == 2
+    # The second run wrote the feed's ratings only, not the table.
+    table = feed.RatingsTable(spark, table_dir)
+    assert table.base.current() == 1 and table.next_batch() == 1
+    assert table.compact() == 2 and sorted(map(tuple, table.read().collect()), key=repr) == once
+
+
+def test_merging_changes_leaves_stored_ratings_where_they_are(spark, tmp_path):
+    chance = random.Random(1)
+    days = [None, datetime.datetime(2025, 1, 1), datetime.datetime(2026, 1, 1)]
+    rows = [(chance.randrange(40), chance.randrange(20), chance.randrange(1, 6) / 1.0, chance.choice(days)) for _ in range(900)]
+    stored, change = spark.createDataFrame(rows[:700], FILM_RATINGS), spark.createDataFrame(rows[700:], FILM_RATINGS)
+    feed.RatingsTable(spark, str(tmp_path / "t")).seed(stored)
+    table = feed.RatingsTable(spark.newSession(), str(tmp_path / "t"))
+    table.append(change, 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = table.read()
+        want = feed.latest_rating(stored.unionByName(change)).collect()
+        assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, want), key=repr)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored_side = plan[: plan.index("Initial Plan") if "Initial Plan" in plan else None].split("SortMergeJoin")[1].split("HashAggregate")[0]
+    assert "Bucketed: true" in stored_side and "Exchange" not in stored_side

@@ -93,6 +93,18 @@ def test_genre_films_running_distinct_keeps_repeated_ids(spark, t):
     assert got == [(1, 1), (3, 2), (3, 2), (4, 3), (10, 4)]
 
 
+def test_rater_lists_in_ranges_make_up_whole_lists(spark, t):
+    m, f, r = t
+    ranges = band.cohort_raters_by_id_range(r, m, bits=1).collect()
+    whole = {x.movie_id: (x.n_entries, x.raters) for x in band.cohort_raters_per_movie(r, m).collect()}
+    parts = {}
+    for x in sorted(ranges):
+        assert {int(i) >> 1 for i in x.raters.split("::")} == {x.id_range}
+        parts.setdefault(x.movie_id, []).append(x)
+    assert {k: (sum(x.n_entries for x in v), "::".join(x.raters for x in v)) for k, v in parts.items()} == whole
+    assert len(ranges) > len(whole)
+
+
 def test_numbering_of_sparse_keys(spark):
     from marquee.operators.ranking import number_rows
 
