@@ -11,7 +11,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.session import new_run_folder
 
@@ -49,6 +50,21 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def all_columns(df: DataFrame) -> list[Column]:
+    """Every column of ``df``, whatever characters its name has."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]
+
+
+def lowest_hashes(docs: DataFrame, n: int, *columns: str) -> DataFrame:
+    """Up to ``n`` rows of ``docs``, those with the lowest hashes of ``columns``: a sample that rests on them alone.
+
+    The hashes are compared first, so that no task receives more of the documents than it reads itself.
+    """
+    key = F.xxhash64(*columns)
+    cut = docs.select(key.alias("key")).orderBy("key").limit(n).agg(F.max("key")).first()[0]
+    return docs.where(F.lit(False) if cut is None else key <= cut)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import read_documents, written
+from marquee.llm.corpus import all_columns, lowest_hashes, read_documents, written
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -201,10 +201,17 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rows of ``docs``, all columns, that no learned rule covers."""
-    counted = written(statistics(docs, F.struct(*docs.columns).alias("document")), "document-statistics")
-    number = rule_number(fit(counted, labels))
-    return counted.select("document", *features()).where(number.isNull()).select("document.*")
+    """Rows of ``docs``, all columns, that no learned rule covers.
+
+    The rules are learned from a sample of the labelled documents first, so all documents are read and judged in
+    one pass and stored nowhere on the way.
+    """
+    labelled = docs.select("doc_id", "text").join(labels.where("quality is not null").select("doc_id").distinct(), "doc_id", "left_semi")
+    number = rule_number(fit(written(statistics(lowest_hashes(labelled, SAMPLE_ROWS, "doc_id")), "sample-statistics"), labels))
+    every = statistics(docs, F.struct(*all_columns(docs)).alias("document"))
+    # Rows come out of the list of one as they are, so that the counts are not worked out again in each rule.
+    judged = every.select(F.inline(F.array(F.struct("document", *features()))))
+    return judged.where(number.isNull()).select("document.*")
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import read_documents, spare_name
+from marquee.llm.corpus import lowest_hashes, read_documents, spare_name
 
 UNKNOWN = "und"
 # Labelled documents the network is trained on, picked by a hash of their id.
@@ -149,7 +149,7 @@ def word_parts(word: str) -> list[bytes]:
 def fit(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ByteNetwork:
     """Train on ``text`` and ``lang`` of up to ``sample_documents`` rows; without any, no language is known."""
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    sample = known.orderBy(F.xxhash64("doc_id", "lang"), "doc_id").limit(sample_documents).select("text", "lang")
+    sample = lowest_hashes(known, sample_documents, "doc_id", "lang").select("text", "lang")
     counts: Counter[tuple[bytes, str]] = Counter()
     for row in sample.toLocalIterator():
         for word, n in Counter(LETTERS.findall(row.text.lower())).items():

@@ -178,13 +178,14 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.where((F.col("common") * 100 >= (F.col("n") + F.col("m") - F.col("common")) * percent)).select("a", "b")
 
 
-def similar_pairs(signed: DataFrame, percent: int) -> DataFrame:
+def similar_pairs(signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between distinct shingle sets (``a``, ``b``) that connect all that are similar.
 
-    ``signed`` is a stored table with ``node``, ``text`` and a signature, one row per distinct set.
+    ``signed`` has ``node`` and a signature, one row per distinct set. ``texts`` is a stored table with ``node``
+    and ``text``, from which only the texts to compare are taken; other rows may stand in it.
     """
     sketch = F.struct("node", "n_shingles", "set_bits", "bin_bits")
-    texts, sketches = signed.select("node", "text"), signed.select("node", sketch.alias("x"))
+    sketches = signed.select("node", sketch.alias("x"))
     entries = signed.select("node", F.explode("bands").alias("key"))
     size = F.count(F.lit(1)).over(Window.partitionBy("key"))
     shared = written(entries.withColumn("size", size).where("size > 1"), "near-duplicate-buckets")
@@ -223,11 +224,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, row: str | None =
     """
     number = F.col(row) if row else F.monotonically_increasing_id()
     rows = docs.select(number.alias("row"), "doc_id", "text")
-    signed = written(rows.withColumn("s", signature("text")).select("row", "doc_id", "text", "s.*"), "signatures")
-    known = signed.where("n_shingles > 0")
+    # Numbers given here are stored with their texts; a stored table keeps its own.
+    kept = ["row", "doc_id"] if row else ["row", "doc_id", "text"]
+    signed = written(rows.withColumn("s", signature("text")).select(*kept, "s.*"), "signatures")
+    texts = (rows if row else signed).select(F.col("row").alias("node"), "text")
+    known = signed.drop("text").where("n_shingles > 0")
     classes = known.groupBy("set_key").agg(F.min("row").alias("node"))
     distinct = known.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    components = connected_components(similar_pairs(distinct, percent))
+    components = connected_components(similar_pairs(distinct, texts, percent))
     groups = classes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("group"))
     placed = signed.select("row", "doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     placed = written(placed.select("row", "doc_id", "n_shingles", F.coalesce("group", "row").alias("group")), "near-duplicate-groups")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.corpus import read_documents
+from marquee.llm.corpus import all_columns, read_documents
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "literal"]
@@ -172,7 +172,7 @@ def mask_documents(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         length = F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType)
         masked = masked.withColumn("n_chars", length)
-    return masked.select(*docs.columns)
+    return masked.select(*all_columns(docs))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The stages together: they keep clean documents, drop junk and repeats, and mask secrets."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from marquee.llm import decision_list, near_duplicates, secret_scan
 from marquee.llm.corpus import read_documents
 
 
@@ -25,3 +28,10 @@ def test_empty_table(spark, data_root):
     docs = read_documents(spark, folder).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_columns_with_dots_pass_through(make_documents):
+    docs = make_documents(["password = 'abcdefgh12345678'", None, "one two three"]).withColumn("meta.url", F.col("doc_id"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    for kept in (decision_list.keep_good(docs, labels), near_duplicates.keep_one_of_each(docs), secret_scan.mask_documents(docs)):
+        assert kept.columns == docs.columns and all(r["meta.url"] == r.doc_id for r in kept.collect())
