@@ -6,11 +6,11 @@ repeated keys.
 
 import pytest
 
-from marquee.plans import activity, band, catalog, feed, members, zips
+from marquee.plans import activity, band, catalog, feed, members, reports, zips
 from tests.conftest import duck
 from tests.frames import assert_same_rows
 
-MODULES = [activity, band, catalog, feed, members, zips]
+MODULES = [activity, band, catalog, feed, members, reports, zips]
 
 # Queries whose rows come out in a defined order.
 ORDERED = {
