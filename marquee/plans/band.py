@@ -100,7 +100,7 @@ def movies_in_band_seen_by_cohort(
 def genre_films_numbered(films: DataFrame) -> DataFrame:
     """Genre-matching film rows in id order with the number of distinct ids seen up to each.
 
-    Distinct ids are numbered with the bucketed row numbering and the numbers joined back, so a
+    Distinct ids are numbered in ranges and the numbers joined back, so a
     repeated id keeps all its rows, each with the same count.
     """
     kept = films_in_genres(films).select("movie_id", "title")
