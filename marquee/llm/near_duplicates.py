@@ -4,7 +4,9 @@ Every distinct shingle set is hashed once into bins; the smallest hash of each b
 empty bin borrows the value of the first filled bin in a random order of its own. Sets that agree in all
 bins of a band share a bucket. In each bucket all members are compared with one hub, the member that most
 others share buckets with, so a group of copies costs one pair per member. Only pairs that the hubs leave
-in different components are compared directly, behind bounds on the size of their difference.
+in different components are compared directly, behind bounds on the size of their difference. Where many
+such members share a bucket, as texts of one form with different contents do, pairs are found by rare
+shingles instead, which such texts don't share.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ BINS = BANDS * BAND_BINS
 REMEMBERED_WORDS = 300_000
 # Up to so many document numbers (16 MB) are sent to every task; more are joined by a shuffle.
 SENT_NODES = 1_000_000
+# Members that the hubs left in a bucket are paired with each other up to this number, beyond it by their rare shingles.
+PAIRED_MEMBERS = 16
+# Shingles are counted in so many cells; shared cells only make the order by rarity less sharp.
+CELLS = 1 << 20
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 SIGNATURE = T.StructType(
     [T.StructField("set_key", T.BinaryType()), T.StructField("n_shingles", T.LongType())]
@@ -178,6 +184,51 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.where((F.col("common") * 100 >= (F.col("n") + F.col("m") - F.col("common")) * percent)).select("a", "b")
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``shingle`` for the rarest shingles of each of the stored ``sets``, as many as the threshold asks for.
+
+    Sets of n and m shingles with ``percent`` of their union in common share at least that part of either. Sorted alike,
+    they therefore have a shingle in common among the first of each, once those outnumber the ones that may be missing.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            held += np.bincount(batch.column("shingles").flatten().to_numpy() & (CELLS - 1), minlength=CELLS)
+        filled = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(held[filled])], names=["cell", "freq"])
+
+    counted = sets.mapInArrow(count, "cell long, freq long").groupBy("cell").agg(F.sum("freq").alias("freq")).toArrow()
+    frequency = np.zeros(CELLS, np.int64)
+    frequency[counted["cell"].to_numpy()] = counted["freq"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = shared.value
+        for batch in batches:
+            chosen = []
+            for one in batch.column("shingles"):
+                shingles = one.values.to_numpy()
+                missing = len(shingles) * (100 - percent) // 100
+                chosen.append(shingles[np.lexsort((shingles, frequency[shingles & (CELLS - 1)]))[: missing + 1]])
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(chosen, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    return sets.mapInArrow(select, "node long, shingles array<long>").select("node", F.explode("shingles").alias("shingle"))
+
+
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``members`` (``x``, ``component``) of different components that may be similar."""
+    members = written(members.withColumn("node", F.col("x.node")).dropDuplicates(["node"]), "near-duplicate-forms")
+    sets = written(shingle_sets(texts.join(members.select("node"), "node", "left_semi")), "near-duplicate-form-sets")
+    entries = rare_shingles(sets, percent).join(members.select("node", "component", "x.n_shingles"), "node")
+    left, right = (entries.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "n_shingles"))) for s in "ab")
+    n, m = F.col("n_shingles_a"), F.col("n_shingles_b")
+    fits = (F.col("component_a") < F.col("component_b")) & (F.least(n, m) * 100 >= F.greatest(n, m) * percent)
+    pairs = left.join(right, "shingle").where(fits).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    x, y = (members.select(F.col("node").alias(name), F.col("x").alias(sketch)) for name, sketch in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b").where(may_be_similar("x", "y", percent)).select("a", "b")
+
+
 def similar_pairs(signed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links between distinct shingle sets (``a``, ``b``) that connect all that are similar.
 
@@ -204,12 +255,17 @@ def similar_pairs(signed: DataFrame, texts: DataFrame, percent: int) -> DataFram
     # What the hubs left apart, although it shares a bucket.
     labels = connected_components(spokes)
     labelled = members.join(labels, "node", "left").select("key", "x", F.coalesce("component", "node").alias("component"))
-    apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    labelled = written(labelled.join(apart.select("key"), "key", "left_semi"), "near-duplicate-rest")
+    apart = labelled.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")
+    )
+    rest = written(labelled.join(apart.where("low < high").select("key", "size"), "key"), "near-duplicate-rest")
+    labelled, crowded = rest.where(F.col("size") <= PAIRED_MEMBERS), rest.where(F.col("size") > PAIRED_MEMBERS)
     left = labelled.select("key", "x", F.col("component").alias("of_x"))
     right = labelled.select("key", F.col("x").alias("y"), F.col("component").alias("of_y"))
     across = (F.col("of_x") < F.col("of_y")) & may_be_similar("x", "y", percent)
     rest = left.join(right, "key").where(across).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    if not crowded.isEmpty():
+        rest = rest.unionByName(pairs_by_rare_shingles(crowded.select("x", "component"), texts, percent))
     return spokes.unionByName(confirmed(rest, texts, percent))
 
 

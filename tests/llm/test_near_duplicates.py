@@ -53,13 +53,29 @@ def texts():
     return made
 
 
-def test_groups_equal_brute_force(make_documents, texts):
+@pytest.mark.parametrize("paired", [near_duplicates.PAIRED_MEMBERS, 0])
+def test_groups_equal_brute_force(make_documents, texts, monkeypatch, paired):
+    monkeypatch.setattr(near_duplicates, "PAIRED_MEMBERS", paired)
     rows = near_duplicates.near_duplicate_groups(make_documents(texts), percent=85).collect()
     want = brute_force(list(enumerate(texts)), 85)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_texts_of_one_form_are_not_paired(make_documents, monkeypatch):
+    """Made-up pages with one long form and contents of their own, some of them nearly the same."""
+    chance = random.Random(4)
+    form = [f"f{i}" for i in range(160)]
+    contents = [[f"c{chance.randrange(10**6)}" for _ in range(36)] for _ in range(400)]
+    pages = [" ".join([*form, *c]) for c in contents] + [" ".join([*form, *c[:-2], "x", "y"]) for c in contents[::10]]
+    compared = []
+    confirm = near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", lambda pairs, *rest: (compared.append(pairs.distinct().count()), confirm(pairs, *rest))[1])
+    rows = near_duplicates.near_duplicate_groups(make_documents(pages), percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(list(enumerate(pages)), 85)
+    assert sum(not r.kept for r in rows) == 40 and sum(compared) < 5 * len(pages)
+
+
 def test_groups_of_a_table(spark, data_root):
     docs = [(r.doc_id, r.text) for r in read_documents(spark, f"{data_root}/odd").collect()]
     rows = near_duplicates.document_components(spark, f"{data_root}/odd").collect()
