@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +73,44 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def entropy(value: str) -> float:
-    """Bits per character."""
-    return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) if value else 0.0
+@dataclass(eq=False)
+class Value:
+    """What a name stands for: a literal at ``place``, or other values joined. Their letters are counted, not copied."""
+
+    letters: Counter[str]
+    place: tuple[int, int] | None = None
+    parts: list[Value] = field(default_factory=list)
+    told: bool = False
+
+    def untold(self) -> Iterator[tuple[int, int]]:
+        """Places of the literals it is made of, without those that an earlier call gave."""
+        left = [self]
+        while left:
+            value = left.pop()
+            if not value.told:
+                value.told = True
+                left += value.parts
+                if value.place:
+                    yield value.place
+
+
+def literal(text: str, start: int, end: int) -> Value:
+    return Value(Counter(text[start:end]), (start, end))
+
+
+def joined(parts: list[Value]) -> Value:
+    if len(parts) == 1:
+        return parts[0]
+    letters: Counter[str] = Counter()
+    for part in parts:
+        letters.update(part.letters)
+    return Value(letters, parts=parts)
+
+
+def entropy(letters: Counter[str]) -> float:
+    """Bits per character of a value with so many of each letter."""
+    size = letters.total()
+    return -sum(n / size * math.log2(n / size) for n in letters.values() if n / size) if size else 0.0
 
 
 def sensitivity(name: str) -> int:
@@ -79,7 +118,7 @@ def sensitivity(name: str) -> int:
     return max((weight for part, weight in SENSITIVE.items() if part in name), default=0)
 
 
-def unquoted_value(text: str, setting: re.Match, constants: dict[str, list[tuple[int, int]]]) -> tuple[int, int] | None:
+def unquoted_value(text: str, setting: re.Match, constants: dict[str, Value]) -> tuple[int, int] | None:
     """Where the value of ``setting`` stands, up to a comment; None if it has blanks or refers to something else."""
     start = setting.start(3)
     comment = COMMENT.search(text, start, setting.end())
@@ -99,8 +138,7 @@ def literal_spans(text: str) -> list[tuple[int, int, str]]:
     lower = text.lower()
     if not any(part in lower for part in SENSITIVE) or ("=" not in text and ":" not in text):
         return []
-    # For each name, the literals its value is made of.
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, Value] = {}
     found: set[tuple[int, int]] = set()
     # By the place of the name; a line without quotes comes before the same line read as source code.
     statements = sorted([*SETTING.finditer(text), *STATEMENT.finditer(text)], key=lambda m: m.start(1))
@@ -108,26 +146,24 @@ def literal_spans(text: str) -> list[tuple[int, int, str]]:
     for statement in statements:
         if statement.start(1) == read:
             continue
-        parts: list[tuple[int, int]] = []
         if statement.re is SETTING:
             value_span = unquoted_value(text, statement, constants)
             if not value_span:
                 continue
-            parts.append(value_span)
+            value = literal(text, *value_span)
             read = statement.start(1)
         else:
+            parts = []
             for operand in OPERAND.finditer(text, statement.start(2), statement.end(2)):
-                if operand[3]:
-                    parts += constants.get(operand[3], [])
-                else:
-                    group = 1 if operand[1] is not None else 2
-                    parts.append(operand.span(group))
-        parts = list(dict.fromkeys(parts))
-        constants[statement[1]] = parts
-        value = "".join(text[start:end] for start, end in parts)
-        weight = sensitivity(statement[1])
-        if weight and len(value) >= LEAST_CHARS and " " not in value and weight + entropy(value) >= LEAST_SCORE:
-            found.update(part for part in parts if part[0] < part[1])
+                if not operand[3]:
+                    parts.append(literal(text, *operand.span(1 if operand[1] is not None else 2)))
+                elif operand[3] in constants:
+                    parts.append(constants[operand[3]])
+            value = joined(parts)
+        constants[statement[1]] = value
+        weight, letters = sensitivity(statement[1]), value.letters
+        if weight and letters.total() >= LEAST_CHARS and " " not in letters and weight + entropy(letters) >= LEAST_SCORE:
+            found.update(place for place in value.untold() if place[0] < place[1])
     return [(start, end, "literal") for start, end in found]
 
 
@@ -135,8 +171,9 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     """All spans of ``text`` by start, then kind; literals inside a pattern's span add nothing new."""
     if not text:
         return []
-    fixed = fixed_spans(text)
-    extra = [x for x in literal_spans(text) if not any(start <= x[0] and x[1] <= end for start, end, _ in fixed)]
+    fixed = sorted(fixed_spans(text))
+    starts, reached = [start for start, _, _ in fixed], [0, *accumulate((end for _, end, _ in fixed), max)]
+    extra = [x for x in literal_spans(text) if x[1] > reached[bisect_right(starts, x[0])]]
     return sorted(fixed + extra, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
@@ -162,7 +199,7 @@ def mask_secrets(texts: pd.Series) -> pd.Series:
 
 
 def scan_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row of ``docs``; repeated rows stay repeated."""
+    """``doc_id`` and ``spans`` of every row of ``docs``; null and empty texts have none, repeated rows stay repeated."""
     return docs.select("doc_id", find_secrets("text").alias("spans"))
 
 
