@@ -65,15 +65,37 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.coalesce(*choices)
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its steps ``.`` and ``..`` taken."""
+
+    def step(kept: Column, part: Column) -> Column:
+        up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(part == ".", kept).when(part == "..", up).otherwise(F.concat(kept, F.array(part)))
+
+    return F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+
+
+def resolved(url: Column, target: Column) -> Column:
+    """The address that a link to ``target`` on the page ``url`` leads to."""
+    own, path = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)\A/(.*/)?", 1))
+    place, query = F.regexp_extract(target, r"\A[^?#]*", 0), F.regexp_extract(target, r"(?s)\A[^?#]*(.*)", 1)
+    return (
+        F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(F.startswith(target, F.lit("//")), F.concat(F.lit("http:"), target))
+        .when(F.startswith(target, F.lit("#")), F.concat(F.regexp_extract(url, r"\A[^#]*", 0), target))
+        .when(place == "", F.concat(own, path, query))
+        .when(F.startswith(target, F.lit("/")), F.concat(own, without_dots(place), query))
+        .otherwise(F.concat(own, without_dots(F.concat(folder, place)), query))
+    )
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between addresses: where a page redirects to, and what it calls canonical."""
     targets = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL, REFRESH)))
     links = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select("url", F.explode(targets).alias("target"))
-    # A target without a host stays on the page's own.
-    absolute = F.when(F.startswith("target", F.lit("/")), F.concat(F.lit("http://"), host_of(F.col("url")), "target"))
-    links = links.select(
-        address_of(F.col("url")).alias("a"), address_of(F.coalesce(absolute, F.col("target"))).alias("b")
-    )
+    url, target = F.col("url"), F.col("target")
+    links = links.where("target <> ''").select(address_of(url).alias("a"), address_of(resolved(url, target)).alias("b"))
     return links.where("a is not null and b is not null")
 
 

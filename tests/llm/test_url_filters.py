@@ -1,6 +1,8 @@
 """Page verdicts on hand-made addresses, and connected components against a plain union of sets."""
 
 import random
+import re
+from urllib.parse import urljoin
 
 from marquee.llm import url_filters
 from marquee.llm.components import connected_components
@@ -36,6 +38,34 @@ def test_rules_and_groups(spark):
     assert url_filters.judge_pages(df.limit(0), url_filters.RULES).count() == 0
 
 
+def test_links_lead_where_a_browser_goes(spark):
+    page = "https://site.org/dir/page?x=1"
+    targets = ["http://a.org/b", "//a.org/b?c=../d", "/b", "b.html", "./b", "../b/../c?d", "../../../b", "?y=2", "#top", "mailto:a@b.org", "a:b"]
+    pages = [page] * len(targets) + ["https://site.org", "https://site.org"]
+    rows = spark.createDataFrame(list(zip(pages, [*targets, "b", "/b"])), "url string, target string")
+    got = [r[0] for r in rows.coalesce(1).select(url_filters.resolved(rows.url, rows.target)).collect()]
+    for url, target, found in zip(pages, [*targets, "b", "/b"], got):
+        want = urljoin(url, target)
+        assert found.split("://")[-1] == want.split("://")[-1], (url, target)
+
+
+def test_verdicts_of_a_table(spark, data_root):
+    """Every address judged by the rules in plain form."""
+    folder = f"{data_root}/sf0.01"
+    rules = {domain + prefix: (verdict, domain, prefix) for verdict, domain, prefix in url_filters.RULES}
+    urls = {r.page_id: r.url for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
+    rows = url_filters.page_verdicts(spark, folder).collect()
+    assert len(rows) == len(urls)
+    for r in rows:
+        rest = (urls[r.page_id] or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path, host = re.split("[?#]", rest[len(host) :])[0], "".join(c.lower() if "A" <= c <= "Z" else c for c in host)
+        fitting = [k for k, (_, d, p) in rules.items() if (host == d or host.endswith("." + d)) and path.startswith(p)]
+        rule = max(fitting, key=len, default=None)
+        assert (r.host, r.path, r.rule) == (host, path, rule)
+        assert r.verdict == rules[rule][0] if rule else r.verdict in ("allow", "block")
+
+
 def test_components_of_random_graphs(spark):
     chance = random.Random(5)
     edges = [(chance.randrange(300), chance.randrange(300)) for _ in range(170)]
