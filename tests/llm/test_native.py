@@ -92,3 +92,22 @@ def test_shared_passage_shares_a_fingerprint(make_documents):
         texts = [" ".join(f"{side}{i}" for i in range(40)) + passage + " ".join(f"{side}{i}" for i in range(40, 70)) for side in "ab"]
         rows = make_documents(texts).select(winnowing.fingerprints(F.col("text"))["hash"].alias("h")).collect()
         assert set(rows[0].h) & set(rows[1].h), passage
+
+
+def test_spliced_fingerprints_equal_those_of_the_joined_text(make_documents):
+    """Beginnings of made-up texts of many lengths, with repeated characters for ties."""
+    chance = np.random.default_rng(8)
+    texts = ["", " \n ", "ab", "x" * 90, "没有空格的文字也要能找到" * 5, *("".join(chance.choice(list("ab c"), n)) for n in (7, 8, 21, 22, 23, 24, 45, 46, 300))]
+    docs = make_documents(texts).select("doc_id", "text", winnowing.fingerprints(F.col("text")).alias("found"))
+    pairs = docs.crossJoin(docs.select(F.col("text").alias("next"), F.col("found").alias("next_found")))
+    for share in (0.0, 0.4, 1.0):
+        head, tail = F.left("text", F.ceil(F.length("text") * (1 - share / 2))), F.left("next", F.floor(F.length("next") * share))
+        both = pairs.select(
+            F.concat(head, tail).alias("joined"),
+            winnowing.spliced(F.col("found"), head, F.col("next_found"), tail).alias("got"),
+            winnowing.fingerprints(F.concat(head, tail)).alias("want"),
+        )
+        rows = both.collect()
+        assert len(rows) == len(texts) ** 2
+        for r in rows:
+            assert r.got == r.want, r.joined
