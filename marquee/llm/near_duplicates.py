@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.components import connected_components
 from marquee.llm.corpus import lower_words, read_documents, spare_name, text_slices, written
+from marquee.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 32, 8
@@ -253,7 +253,7 @@ def similar_pairs(signed: DataFrame, texts: DataFrame, percent: int) -> DataFram
     spokes = written(spokes, "near-duplicate-spokes")
 
     # What the hubs left apart, although it shares a bucket.
-    labels = connected_components(spokes)
+    labels = connected_components(spokes, written)
     labelled = members.join(labels, "node", "left").select("key", "x", F.coalesce("component", "node").alias("component"))
     apart = labelled.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")
@@ -287,7 +287,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, row: str | None =
     known = signed.drop("text").where("n_shingles > 0")
     classes = known.groupBy("set_key").agg(F.min("row").alias("node"))
     distinct = known.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
-    components = connected_components(similar_pairs(distinct, texts, percent))
+    components = connected_components(similar_pairs(distinct, texts, percent), written)
     groups = classes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("group"))
     placed = signed.select("row", "doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
     placed = written(placed.select("row", "doc_id", "n_shingles", F.coalesce("group", "row").alias("group")), "near-duplicate-groups")

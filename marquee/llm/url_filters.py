@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.components import connected_components
+from marquee.llm.corpus import written
+from marquee.operators.components import connected_components
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Verdict, host, path prefix.
@@ -108,7 +109,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default
     url = F.col("url")
     judged = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"))
     judged = judged.withColumn("own", fitting_rule(F.col("host"), F.col("path"), rules))
-    components = connected_components(link_edges(pages)).withColumnRenamed("node", "address")
+    components = connected_components(link_edges(pages), written).withColumnRenamed("node", "address")
     allowed, blocked = (F.max(F.coalesce(F.col("own.verdict") == v, F.lit(False))) for v in ("allow", "block"))
     addresses = judged.where("address is not null").groupBy("address").agg(allowed.alias("allowed"), blocked.alias("blocked"))
     grouped = addresses.join(components, "address", "left").withColumn("group", F.coalesce("component", "address"))

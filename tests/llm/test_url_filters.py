@@ -5,7 +5,8 @@ import re
 from urllib.parse import urljoin
 
 from marquee.llm import url_filters
-from marquee.llm.components import connected_components
+from marquee.llm.corpus import written
+from marquee.operators.components import connected_components
 
 
 def test_rules_and_groups(spark):
@@ -81,5 +82,5 @@ def test_components_of_random_graphs(spark):
         if a is not None and a != b:
             low, high = sorted((find(a), find(b)))
             root[high] = low
-    rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    rows = connected_components(spark.createDataFrame(edges, "a long, b long"), written).collect()
     assert sorted((r.node, r.component) for r in rows) == sorted((x, find(x)) for x in root)
