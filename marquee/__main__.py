@@ -16,12 +16,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from marquee.plans import activity, band, catalog, fair_scores, feed, members, recommend, reports, similar, zips
+from marquee.plans import activity, band, catalog, fair_scores, feed, members, recommend, release, reports, similar, zips
 from marquee.session import cluster_session, local_session
 from marquee.sources.sinks import write_table
 from marquee.sources.tables import TEXT_FIELDS, read_text_table, table_path
 
-MODULES = [activity, band, catalog, fair_scores, feed, members, recommend, reports, similar, zips]
+MODULES = [activity, band, catalog, fair_scores, feed, members, recommend, release, reports, similar, zips]
 
 
 def jobs() -> dict:
