@@ -86,15 +86,18 @@ def spliced(found: Column, text: Column, next_found: Column, next_text: Column)
     def moved(hashes: Column, by: Column) -> Column:
         return F.transform(hashes, lambda x: F.struct((x["position"] + by).cast("int").alias("position"), x["hash"].alias("hash")))
 
-    def parts(chars: Column) -> Column:
+    def parts(chars: Column, sizes: Column) -> Column:
         head, tail = chars[0], chars[1]
-        n, m, side = F.length(head), F.length(tail), WINDOW_CHARS - 1
+        n, m, side = sizes[0], sizes[1], WINDOW_CHARS - 1
         # Every window of the seam takes characters of both sides, or is the whole text.
         seam = F.when((F.least(n, m) > 0) | (n + m < WINDOW_CHARS), F.concat(F.right(head, F.lit(side)), F.left(tail, F.lit(side))))
         across = moved(fingerprints(seam), F.greatest(n - side, F.lit(0)))
-        return F.array_distinct(F.concat(of_beginning(found, n), across, moved(of_beginning(next_found, m), n)))
+        every = F.concat(of_beginning(found, n), across, moved(of_beginning(next_found, m), n))
+        # Minima never move left, so repeats stand side by side. Telling structs apart with array_distinct takes quadratic time.
+        return let(every, lambda e: F.filter(e, lambda x, i: (i == 0) | (x["position"] > F.get(e, i - 1)["position"])))
 
-    return let(F.array(visible(text), visible(next_text)), parts)
+    # Lengths are bound before the hashes are gone through: counting characters anew for each hash takes quadratic time.
+    return let(F.array(visible(text), visible(next_text)), lambda chars: let(F.transform(chars, F.length), lambda sizes: parts(chars, sizes)))
 
 
 def likeness(a: Column, b: Column) -> Column:

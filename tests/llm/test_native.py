@@ -1,6 +1,7 @@
 """Column-expression operators against plain statements of what they compute."""
 
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -111,3 +112,14 @@ def test_spliced_fingerprints_equal_those_of_the_joined_text(make_documents):
         assert len(rows) == len(texts) ** 2
         for r in rows:
             assert r.got == r.want, r.joined
+
+
+def test_splicing_long_texts_takes_time_in_proportion(make_documents):
+    """Made-up text of many distinct words; comparing all of its hashes with each other would take minutes."""
+    text = " ".join(f"{i * 7919 % 1000003:x}" for i in range(120_000))
+    docs = make_documents([text], partitions=1).select("text", winnowing.fingerprints(F.col("text")).alias("found"))
+    spliced = winnowing.spliced(F.col("found"), F.col("text"), F.col("found"), F.col("text"))
+    start = time.monotonic()
+    row = docs.select(F.size("found").alias("n"), F.size(spliced).alias("joined")).first()
+    assert 2 * row.n - 20 < row.joined < 2 * row.n + 20 and row.n > 50_000
+    assert time.monotonic() - start < 40
