@@ -48,19 +48,22 @@ def _rows(held: Counter[str], size: int = 100_000) -> Iterator[pa.RecordBatch]:
         )
 
 
-def head_terms(lexicon: DataFrame, limit: int) -> DataFrame:
-    """The most frequent terms of a stored lexicon, at most ``limit`` rows.
+def most_frequent(counted: DataFrame, limit: int) -> int:
+    """The least ``freq`` with which rows of a stored table belong to its most frequent ones, at most ``limit`` rows.
 
-    The least frequency is found from a histogram with eight bins per doubling, so nothing is sorted.
+    It is found from a histogram with eight bins per doubling, so nothing is sorted.
     """
-    short = lexicon.where(F.length("term") <= HEAD_TERM_CHARS)
-    bins = short.groupBy(F.floor(F.log2(F.col("freq").cast("double")) * 8).alias("bin")).count().collect()
-    held, least = 0, None
-    for row in sorted(bins, key=lambda r: -r["bin"]):
-        held += row["count"]
+    bins = counted.groupBy(F.floor(F.log2(F.col("freq").cast("double")) * 8).alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.min("freq").alias("least"))
+    held, least = 0, (1 << 63) - 1
+    for row in sorted(bins.collect(), key=lambda r: -r["bin"]):
+        held += row["n"]
         if held > limit:
             break
-        least = row["bin"]
-    if least is None:
-        return short.limit(0)
-    return short.where(F.floor(F.log2(F.col("freq").cast("double")) * 8) >= least)
+        least = row["least"]
+    return least
+
+
+def head_terms(lexicon: DataFrame, limit: int) -> DataFrame:
+    """The most frequent terms of a stored lexicon, at most ``limit`` rows."""
+    short = lexicon.where(F.length("term") <= HEAD_TERM_CHARS)
+    return short.where(F.col("freq") >= most_frequent(short, limit))

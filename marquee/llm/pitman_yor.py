@@ -1,19 +1,18 @@
 """A hierarchical Pitman-Yor language model of words, and the log-probability of every text under it.
 
-Each context has a restaurant of its own, where customers are the words that followed it and dishes are
-what they were; a new table orders its dish from the parent restaurant, which all contexts share. Seating
-is sampled by Gibbs sweeps and the predictive probabilities are averaged over the samples.
-
-The context of a word is the latest very frequent word before it, which tells the language and the kind
-of text. Dishes are the frequent words and, for all others, groups of words with the same ending; inside
-its group a rare word is served by the group's own restaurant, from counts over the whole corpus. A word
-never seen is one more dish of its group, so all probabilities sum to one.
+Every word is a context with a restaurant of its own, where customers are the words that followed it and
+dishes are what they were; a new table orders its dish from the parent restaurant, which all contexts share.
+Each restaurant holds its expected number of tables given the others', found in rounds: all contexts at
+once, then the parent from the sum of their tables. A word never seen is one more dish of the parent, so all
+probabilities sum to one.
+
+The probability of a word after another is that of both apart, times a gain if the pair was seen. So a text's
+score is a sum over its words and its pairs. Facts of the most frequent words and pairs are kept in memory and all
+others joined by a shuffle; both ways give the same score.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -26,16 +25,16 @@ from pyspark.sql import types as T
 
 from marquee.llm.corpus import lower_words, read_documents, text_slices, written
 from marquee.llm.language_id import held_out
-from marquee.llm.lexicon import count_terms, head_terms
+from marquee.llm.lexicon import count_terms, head_terms, most_frequent
+from marquee.llm.near_duplicates import mixed
 
-# Frequent words with a dish of their own; rarer words share the dishes of their endings.
+# Frequent words and pairs of words whose facts are kept in memory.
 HEAD_SIZE = 1 << 16
-ENDINGS = 256
-CONTEXTS = 32
+HEAD_PAIRS = 1 << 20
 STRENGTH = 1.0
-SWEEPS, BURN_IN = 8, 3
-# A dish is seated as if it had so many customers and tables at most; beyond that both hardly matter.
-SEATED, TABLES = 2048, 64
+ROUNDS = 2
+# Up to so many customers of a dish all ways to seat them are weighed; later ones are added to the expected tables.
+SEATED = 16
 END = b""
 
 
@@ -44,10 +43,6 @@ def tokens(text: str) -> list[bytes]:
     return [*lower_words(text), END]
 
 
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % ENDINGS
-
-
 def discount(counts_of_counts: tuple[int, int]) -> float:
     """From the numbers of dishes with one and with two customers."""
     once, twice = counts_of_counts
@@ -56,9 +51,9 @@ def discount(counts_of_counts: tuple[int, int]) -> float:
 
 def log_seatings(d: float) -> np.ndarray:
     """Logarithms of the generalised Stirling numbers: ways to seat c customers (row) at t tables (column)."""
-    table = np.full((SEATED + 1, TABLES + 1), -np.inf)
+    table = np.full((SEATED + 1, SEATED + 1), -np.inf)
     table[0, 0] = 0
-    t = np.arange(TABLES + 1)
+    t = np.arange(SEATED + 1)
     for c in range(SEATED):
         with np.errstate(divide="ignore"):
             stay = table[c] + np.log(np.maximum(c - d * t, 0))
@@ -66,206 +61,293 @@ def log_seatings(d: float) -> np.ndarray:
     return table
 
 
-def sample_tables(random, customers: np.ndarray, others: float, parent: np.ndarray, d: float, seatings: np.ndarray) -> np.ndarray:
-    """Tables of every dish of one restaurant, given ``others`` tables and the parent's probabilities."""
-    tables = (customers > 0).astype(np.int64)
-    for low, high, most in ((2, 8, 8), (9, None, TABLES)):
-        chosen = np.flatnonzero((customers >= low) & (customers <= (high or customers.max(initial=0))))
-        for part in np.array_split(chosen, len(chosen) // 20_000 + 1):
-            t = np.arange(1, most + 1)
-            opening = np.cumsum(np.log(STRENGTH + d * (others + t - 1)))
-            weight = seatings[np.minimum(customers[part], SEATED), 1 : most + 1] + opening + t * np.log(parent[part])[:, None]
-            weight = np.exp(weight - weight.max(axis=1, keepdims=True, initial=-1e300)).cumsum(axis=1)
-            drawn = random.random(len(part)) * weight[:, -1]
-            tables[part] = 1 + (weight < drawn[:, None]).sum(axis=1)
+def expected_tables(customers: np.ndarray, opening: np.ndarray, d: float) -> np.ndarray:
+    """Tables at which the ``customers`` of each dish sit, if a new table weighs ``opening`` against seated customers."""
+    tables = np.minimum(customers, 1).astype(float)
+    seatings, t = log_seatings(d), np.arange(1, SEATED + 1)
+    for c in range(2, SEATED + 1):
+        at = np.flatnonzero(np.minimum(customers, SEATED) == c)
+        weight = seatings[c, 1 : c + 1] + t[:c] * np.log(opening[at])[:, None]
+        weight = np.exp(weight - weight.max(axis=1, keepdims=True))
+        tables[at] = weight @ t[:c] / weight.sum(axis=1)
+    seated, more = SEATED, np.flatnonzero(customers > SEATED)
+    while len(more):
+        # They come in groups of a sixteenth of those who sit already.
+        group = seated // 16
+        coming = np.minimum(customers[more] - seated, group)
+        tables[more] += coming * opening[more] / (opening[more] + seated + coming / 2 - d * tables[more])
+        seated += group
+        more = more[customers[more] > seated]
     return tables
 
 
-def predictive(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, d: float) -> np.ndarray:
-    seated = np.maximum(customers - d * tables, 0) + (STRENGTH + d * tables.sum()) * parent
-    return seated / (customers.sum() + STRENGTH)
+def parent_opening(words: int, dishes: int, d: float) -> float:
+    """Weight of a new table of the parent restaurant, where all ``dishes`` are as likely."""
+    return (STRENGTH + d * words) / dishes
 
 
-def average_predictions(counts: np.ndarray, seed: int = 4) -> np.ndarray:
-    """Probability of each dish (column) in each context (row), averaged over Gibbs samples of the seating."""
-    random = np.random.default_rng(seed)
-    contexts, dishes = counts.shape
-    base = np.full(dishes, 1 / dishes)
+def average_predictions(counts: np.ndarray) -> np.ndarray:
+    """Probability of each dish (column) in each context (row) of a table that fits into memory."""
     d = discount(((counts == 1).sum(), (counts == 2).sum()))
-    seatings = log_seatings(d)
-    tables = (counts > 0).astype(np.int64)
-    shared = tables.sum(axis=0)
-    shared_tables = (shared > 0).astype(np.int64)
-    total = np.zeros(counts.shape)
-    for sweep in range(SWEEPS):
-        shared_tables = sample_tables(random, shared, max(0, shared_tables.sum() - 1), base, d, seatings)
-        parent = predictive(shared, shared_tables, base, d)
-        for u in range(contexts):
-            tables[u] = sample_tables(random, counts[u], max(0, tables[u].sum() - 1), parent, d, seatings)
-            if sweep >= BURN_IN:
-                total[u] += predictive(counts[u], tables[u], parent, d)
-        shared = tables.sum(axis=0)
-    return total / (SWEEPS - BURN_IN)
+    tables = np.minimum(counts, 1).astype(float)
+    served, dishes = tables.sum(axis=0), counts.shape[1]
+    top_d = discount(((served == 1).sum(), (served == 2).sum()))
+    opening = parent_opening((served > 0).sum(), dishes, top_d)
+    for step in range(ROUNDS + 1):
+        served = tables.sum(axis=0)
+        top = expected_tables(np.rint(served).astype(np.int64), np.full(dishes, opening), top_d)
+        parent = (served - top_d * top + parent_opening(top.sum(), dishes, top_d)) / (served.sum() + STRENGTH)
+        new = (STRENGTH + d * tables.sum(axis=1))[:, None] * parent
+        if step < ROUNDS:
+            tables = expected_tables(counts.ravel(), new.ravel(), d).reshape(counts.shape)
+    return (counts - d * tables + new) / (counts.sum(axis=1) + STRENGTH)[:, None]
 
 
 @dataclass
-class Dishes:
-    """Numbers of the frequent words; the most frequent come first and are the contexts."""
+class Words:
+    """Numbers of all words: frequent ones by rank from 0, any other by its hash, below 0."""
 
     places: dict[bytes, int]
 
-    @property
-    def size(self) -> int:
-        return len(self.places) + ENDINGS
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        from xxhash import xxh64_intdigest
+
+        found = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        rare = np.flatnonzero(found < 0)
+        found[rare] = [-1 - (xxh64_intdigest(words[i]) >> 1) for i in rare.tolist()]
+        return found
+
+    def pairs(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``words`` with its context, the word before it. The end of a text is the context of the next one's start."""
+        followers = self.numbers(words)
+        return np.append(self.numbers([END]), followers[:-1]), followers
+
 
-    def serve(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Contexts and dishes of all ``words``, and those words that share a dish."""
-        served = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        rare = np.flatnonzero(served < 0)
-        shared = [words[i] for i in rare.tolist()]
-        # Context 0 is the start of a text.
-        telling = np.where((served >= 0) & (served < CONTEXTS - 1), np.arange(len(words)), -1)
-        latest = np.maximum.accumulate(np.append(-1, telling[:-1]))
-        contexts = np.where(latest < 0, 0, served[latest] + 1)
-        served[rare] = [len(self.places) + ending(word) for word in shared]
-        return contexts, served, shared
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(mixed(contexts.view(np.uint64)) + words.view(np.uint64)).view(np.int64)
 
 
 @dataclass
 class Model:
-    """What scoring needs of a trained model besides the counts of rare words."""
+    """What scoring keeps in memory of a trained model: facts of frequent words (by number) and pairs (by sorted key)."""
 
-    dishes: Dishes
-    log_served: np.ndarray
+    words: Words
     head_freq: np.ndarray
+    head_apart: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
     total: int
     distinct: int
-    group_tokens: np.ndarray
-    group_words: np.ndarray
-    rare_discount: float
+    unseen: float
 
 
-def context_counts(docs: DataFrame, dishes: Dishes) -> np.ndarray:
-    """Customers of every dish (column) in every context (row): a table of bounded size."""
-    shared = docs.sparkSession.sparkContext.broadcast(dishes)
+def pair_counts(docs: DataFrame, words: Words) -> DataFrame:
+    """``freq`` of every ``word`` after every ``context``."""
+    shared = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dishes = shared.value
-        held = np.zeros(CONTEXTS * dishes.size, np.int64)
         for _, texts in text_slices(batches, size=1 << 22):
-            cells = []
-            for text in texts:
-                contexts, served, _ = dishes.serve(tokens(text))
-                cells.append(contexts * dishes.size + served)
-            held += np.bincount(np.concatenate(cells), minlength=len(held))
-        filled = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(held[filled])], names=["cell", "freq"])
-
-    counted = docs.select("text").mapInArrow(count, "cell long, freq long").groupBy("cell").agg(F.sum("freq").alias("freq"))
-    found = counted.toArrow()
-    counts = np.zeros(CONTEXTS * dishes.size, np.int64)
-    counts[found["cell"].to_numpy()] = found["freq"].to_numpy()
-    return counts.reshape(CONTEXTS, dishes.size)
-
-
-def train(docs: DataFrame, head_size: int = HEAD_SIZE) -> tuple[Model, DataFrame]:
-    """The model of ``docs`` and their stored lexicon (``term``, ``freq``)."""
+            contexts, followers = shared.value.pairs([word for text in texts for word in tokens(text)])
+            _, first, freq = np.unique(pair_keys(contexts, followers), return_index=True, return_counts=True)
+            columns = [pa.array(contexts[first]), pa.array(followers[first]), pa.array(freq)]
+            yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "freq"])
+
+    counted = docs.select("text").mapInArrow(count, "context long, word long, freq long")
+    return counted.groupBy("context", "word").agg(F.sum("freq").alias("freq"))
+
+
+def tables_by_word(cells: DataFrame) -> DataFrame:
+    """Per ``number`` of a word: tables that have it as their dish (``served``), and tables in its own restaurant (``opened``)."""
+    none = F.lit(0.0)
+    served = cells.groupBy(F.col("word").alias("number")).agg(F.sum("tables").alias("served")).withColumn("opened", none)
+    opened = cells.groupBy(F.col("context").alias("number")).agg(F.sum("tables").alias("opened")).withColumn("served", none)
+    return served.unionByName(opened)
+
+
+def looked_up(cells: DataFrame, side: str, state: DataFrame, fact: str) -> DataFrame:
+    """``cells`` with a ``fact`` of their word or context; only cells of rare ones are shuffled."""
+    facts, frequent = state.select(F.col("number").alias(side), fact), F.col(side) >= 0
+    near = cells.where(frequent).join(F.broadcast(facts.where(frequent)), side)
+    return near.unionByName(cells.where(~frequent).join(facts.where(~frequent), side))
+
+
+def with_openings(cells: DataFrame, state: DataFrame) -> DataFrame:
+    """``cells`` with the weight of a new table, ``opening``."""
+    both = looked_up(looked_up(cells, "context", state, "reach"), "word", state, "shared")
+    return both.withColumn("opening", F.col("reach") * F.col("shared")).drop("reach", "shared")
+
+
+def with_tables(rows: DataFrame, customers: str, opening: str, d: float, out: str) -> DataFrame:
+    """``rows`` with the expected tables of ``customers`` as ``out``."""
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seated = np.rint(batch[customers].to_numpy()).astype(np.int64)
+            tables = expected_tables(seated, batch[opening].to_numpy(), d)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], names=[*batch.schema.names, out])
+
+    return rows.mapInArrow(seat, T.StructType([*rows.schema.fields, T.StructField(out, T.DoubleType())]))
+
+
+def seat_all(cells: DataFrame, distinct: int) -> tuple[DataFrame, DataFrame, float, float]:
+    """Seat the customers of all ``cells``, a stored table of pair counts.
+
+    Returns the cells with their ``tables``; per ``number`` of a word its probability in the parent restaurant
+    (``shared``) and the weight of new tables in its own (``reach``); the discount; and an unseen word's probability.
+    """
+    once, twice = (F.count_if(F.col("freq") == n) for n in (1, 2))
+    d = discount(cells.agg(once, twice).first())
+    # A single customer has one table in every round.
+    single = cells.where("freq = 1").withColumn("tables", F.lit(1.0))
+    several = cells.where("freq > 1").withColumn("tables", F.lit(1.0))
+    of_single = written(tables_by_word(single), "single-tables")
+    top_d = None
+    for step in range(ROUNDS + 1):
+        sums = of_single.unionByName(tables_by_word(several)).groupBy("number")
+        sums = written(sums.agg(F.sum("served").alias("served"), F.sum("opened").alias("opened")), "tables")
+        if top_d is None:
+            top_d = discount(sums.agg(*(F.count_if(F.col("served") == n) for n in (1, 2))).first())
+        opening = parent_opening(distinct, distinct + 1, top_d)
+        state = written(with_tables(sums.withColumn("opening", F.lit(opening)), "served", "opening", top_d, "top"), "parent-tables")
+        served, top = state.agg(F.coalesce(F.sum("served"), F.lit(0.0)), F.coalesce(F.sum("top"), F.lit(0.0))).first()
+        new = parent_opening(top, distinct + 1, top_d)
+        state = state.select(
+            "number",
+            ((F.col("served") - top_d * F.col("top") + new) / (served + STRENGTH)).alias("shared"),
+            (STRENGTH + d * F.col("opened")).alias("reach"),
+        )
+        if step < ROUNDS:
+            seated = with_tables(with_openings(several.drop("tables"), state), "freq", "opening", d, "tables")
+            several = written(seated.drop("opening"), "seated-pairs")
+    return single.unionByName(several), state, d, new / (served + STRENGTH)
+
+
+def pair_gains(cells: DataFrame, state: DataFrame, d: float) -> DataFrame:
+    """``pair`` (a key) and ``value``, the logarithm of how much likelier its word is for having followed its context."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, word, freq, tables, opening = (batch[x].to_numpy() for x in ("context", "word", "freq", "tables", "opening"))
+            columns = [pa.array(pair_keys(context, word)), pa.array(np.log10(1 + (freq - d * tables) / opening))]
+            yield pa.RecordBatch.from_arrays(columns, names=["pair", "value"])
+
+    return with_openings(cells, state).mapInArrow(compute, "pair long, value double")
+
+
+def train(docs: DataFrame, head_size: int = HEAD_SIZE, head_pairs: int = HEAD_PAIRS) -> tuple[Model, DataFrame]:
+    """The model of ``docs``, and the facts that scoring joins: ``term`` or ``pair``, ``freq`` of a term, ``value``."""
     lexicon = written(count_terms(docs, tokens), "lexicon")
     head = head_terms(lexicon, head_size).toArrow().to_pylist()
     head.sort(key=lambda r: (-r["freq"], r["term"]))
-    dishes = Dishes({r["term"].encode(): i for i, r in enumerate(head)})
+    words = Words({r["term"].encode(): i for i, r in enumerate(head)})
     total, distinct = lexicon.agg(F.coalesce(F.sum("freq"), F.lit(0)), F.count(F.lit(1))).first()
 
-    known = docs.sparkSession.createDataFrame([(r["term"],) for r in head], "term string")
-    rare = lexicon.join(F.broadcast(known), "term", "left_anti")
-    last = F.col("term").cast("binary")
-    group = F.crc32(F.substring(last, -2, 2)) % ENDINGS
-    once, twice = (F.sum((F.col("freq") == n).cast("long")) for n in (1, 2))
-    groups = rare.groupBy(group.alias("group")).agg(F.sum("freq").alias("n"), F.count(F.lit(1)).alias("v"), once.alias("once"), twice.alias("twice"))
-    group_tokens, group_words, seen = np.zeros(ENDINGS), np.zeros(ENDINGS), np.zeros(2, np.int64)
-    for r in groups.collect():
-        group_tokens[r.group], group_words[r.group] = r.n, r.v
-        seen += (r.once, r.twice)
-    served = average_predictions(context_counts(docs, dishes))
+    pairs = written(pair_counts(docs, words), "word-pairs")
+    cells, state, d, unseen = seat_all(pairs, distinct)
+
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = shared.value.numbers([term.encode() for term in batch["term"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers)], names=["term", "freq", "number"])
+
+    # A word is as often a context as it is a word: the end of a text counts as a start.
+    apart = F.log10(F.col("shared") * F.col("reach") / (F.col("freq") + STRENGTH))
+    numbered = lexicon.mapInArrow(number, "term string, freq long, number long").join(state, "number")
+    terms = written(numbered.select("number", "term", "freq", apart.alias("value")), "word-facts")
+    known = terms.where("number >= 0").select("number", "value").toArrow()
+    head_apart = np.zeros(len(head))
+    head_apart[known["number"].to_numpy()] = known["value"].to_numpy()
+
+    least = most_frequent(pairs, head_pairs)
+    frequent = pair_gains(cells.where(F.col("freq") >= least), state, d).toArrow().sort_by("pair")
     model = Model(
-        dishes,
-        np.log10(served).astype(np.float32),
+        words,
         np.array([r["freq"] for r in head], float),
+        head_apart,
+        frequent["pair"].to_numpy(),
+        frequent["value"].to_numpy(),
         total,
         distinct,
-        group_tokens,
-        group_words,
-        discount(tuple(seen.tolist())),
+        float(np.log10(unseen)),
     )
-    return model, lexicon
+    rare = pair_gains(cells.where(F.col("freq") < least), state, d)
+    facts = terms.where("number < 0").select("term", F.lit(0).cast("long").alias("pair"), "freq", "value")
+    return model, facts.unionByName(rare.select(F.lit("").alias("term"), "pair", F.lit(None).cast("long").alias("freq"), "value"))
 
 
-def score(docs: DataFrame, model: Model, lexicon: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: Model, facts: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (base 10) of every row of ``docs``.
 
     ``base_score`` is that of single words with half a count added to each. A null or empty text is its end
     alone; repeated rows stay repeated; without training texts every token is unknown.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    numbers = [("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")]
-    schema = T.StructType(
-        [T.StructField("row", T.LongType()), T.StructField("doc_id", docs.schema["doc_id"].dataType)]
-        + [T.StructField(name, T.LongType() if kind == "long" else T.DoubleType()) for name, kind in numbers]
-        + [T.StructField("term", T.StringType()), T.StructField("times", T.LongType()), T.StructField("unseen", T.DoubleType())]
-    )
-    base_total = model.total + 0.5 * (model.distinct + 1)
+    numbers = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
+    keys = [("term", T.StringType()), ("pair", T.LongType()), ("times", T.LongType())]
+    columns = [("row", T.LongType()), ("doc_id", docs.schema["doc_id"].dataType), *numbers, *keys]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in columns])
+    log_base = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with what the frequent words of a document give, then one for each of its rare words."""
+        """A row with what the frequent words and pairs of a document give, then one for each other word and pair."""
         model = shared.value
-        places = len(model.dishes.places)
-        head_base = np.append(np.log10((model.head_freq + 0.5) / base_total), np.full(ENDINGS, -np.log10(base_total)))
-        group_total = np.log10(model.group_tokens + STRENGTH)
-        unseen_mass = np.log10(STRENGTH + model.rare_discount * model.group_words)
+        head_base = np.log10(model.head_freq + 0.5)
         for rows, texts in text_slices(batches):
-            at: list[int] = []
-            own: list[tuple] = []
-            terms: list[bytes] = []
-            times: list[int] = []
-            unseen: list[float] = []
-            for i, text in enumerate(texts):
-                words = tokens(text)
-                contexts, served, rare = model.dishes.serve(words)
-                in_group = served[served >= places] - places
-                value = model.log_served[contexts, served].sum(dtype=np.float64) - group_total[in_group].sum()
-                counted = Counter(rare)
-                at += repeat(i, 1 + len(counted))
-                own.append((len(words), len(words) - len(rare), head_base[served].sum(), value))
-                own += repeat((0, 0, 0.0, 0.0), len(counted))
-                # The document's own row matches nothing; its term spreads such rows over the tasks.
-                terms += [b" %d" % i, *counted]
-                times += [0, *counted.values()]
-                unseen += [0.0, *(unseen_mass[ending(word)] for word in counted)]
-            taken = rows.select(["row", "doc_id"]).take(pa.array(at, pa.int64()))
+            split = [tokens(text) for text in texts]
+            sizes = np.array([len(words) for words in split])
+            words = [word for words in split for word in words]
+            at = np.repeat(np.arange(len(texts)), sizes)
+            contexts, followers = model.words.pairs(words)
+
+            frequent = followers >= 0
+            in_head, head = at[frequent], followers[frequent]
+            known = np.bincount(in_head, minlength=len(texts))
+            base = np.bincount(in_head, head_base[head], len(texts)) - sizes * log_base
+            value = np.zeros(len(texts)) + np.bincount(in_head, model.head_apart[head], len(texts))
+            rare = np.flatnonzero(~frequent)
+            _, first, times = np.unique(pair_keys(at[rare], followers[rare]), return_index=True, return_counts=True)
+            rare = rare[first]
+
+            pairs = pair_keys(contexts, followers)
+            held = np.zeros(len(pairs), bool)
+            if len(model.pairs):
+                place = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
+                held = model.pairs[place] == pairs
+                value = value + np.bincount(at[held], model.gains[place[held]], len(texts))
+            others, pair_at, pair_times = np.unique(pair_keys(at[~held], pairs[~held]), return_index=True, return_counts=True)
+            pair_at = np.flatnonzero(~held)[pair_at]
+
+            n, more = len(texts), len(rare) + len(others)
+            # The document's own row matches nothing; its term spreads such rows over the tasks.
+            terms = [b" %d" % i for i in range(n)] + [words[i] for i in rare.tolist()] + [b""] * len(others)
+            own = [pa.array(np.append(x, np.zeros(more, x.dtype))) for x in (sizes, known, base, value)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *taken.columns,
-                    *(pa.array(column) for column in zip(*own)),
+                    rows["row"].take(pa.array(np.concatenate([np.arange(n), at[rare], at[pair_at]]))),
+                    pa.concat_arrays([rows["doc_id"], pa.nulls(more, rows["doc_id"].type)]),
+                    *own,
                     pa.array(terms, pa.string()),
-                    pa.array(times, pa.int64()),
-                    pa.array(unseen, pa.float64()),
+                    pa.array(np.concatenate([np.zeros(n + len(rare), np.int64), pairs[pair_at]])),
+                    pa.array(np.concatenate([np.zeros(n, np.int64), times, pair_times])),
                 ],
                 names=schema.names,
             )
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(compute, schema)
-    joined = rows.join(lexicon, "term", "left")
-    freq, times = F.coalesce("freq", F.lit(0)), F.col("times")
-    known = F.when(F.col("freq").isNotNull(), times).otherwise(0)
-    in_group = F.when(F.col("freq").isNotNull(), F.log10(F.col("freq") - model.rare_discount)).otherwise(F.col("unseen"))
+    joined = rows.join(facts, ["term", "pair"], "left")
+    times, is_term = F.col("times"), F.col("pair") == 0
+    freq = F.coalesce("freq", F.lit(0))
+    value = F.coalesce("value", F.when(is_term, F.lit(model.unseen)).otherwise(0.0))
     return (
         joined.groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + known).alias("n_known"),
-            F.sum(F.col("base_score") + times * F.log10(freq + 0.5)).alias("base_score"),
-            F.sum(F.col("score") + times * in_group).alias("score"),
+            F.sum(F.col("n_known") + F.when(freq > 0, times).otherwise(0)).alias("n_known"),
+            F.sum(F.col("base_score") + F.when(is_term, times * F.log10(freq + 0.5)).otherwise(0.0)).alias("base_score"),
+            F.sum(F.col("score") + times * value).alias("score"),
         )
         .drop("row")
     )
@@ -280,8 +362,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by a model of four fifths of them."""
     docs = read_documents(spark, tables_dir)
     apart = held_out(F.col("doc_id"), 5, 1)
-    model, lexicon = train(docs.where(~apart))
-    scored = score(docs, model, lexicon)
+    model, facts = train(docs.where(~apart))
+    scored = score(docs, model, facts)
     return scored.select(
         "doc_id", apart.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score"
     )

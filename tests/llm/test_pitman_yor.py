@@ -62,3 +62,22 @@ def test_nothing_to_learn_from(odd_documents):
     model, lexicon = py.train(odd_documents.limit(0))
     rows = py.score(odd_documents, model, lexicon).collect()
     assert all(r.n_known == 0 and r.score <= 0 and math.isfinite(r.score) for r in rows)
+
+
+@pytest.mark.parametrize("head_size, head_pairs", [(0, 0), (3, 4), (100, 100)])
+def test_every_word_is_a_context(make_documents, head_size, head_pairs):
+    """Scores equal those of a table with all pairs of words, however few of them are kept in memory."""
+    texts = ["a b a b c", "b c d", None, "a b", "d d d d e", "a b " * 40, *(f"w{i} v{i} a" for i in range(50))]
+    split = [py.tokens(text or "") for text in texts]
+    places = {word: i for i, word in enumerate(sorted({word for words in split for word in words}))}
+    counts = np.zeros((len(places) + 1, len(places) + 1), np.int64)
+    for words in split:
+        for context, word in zip([py.END, *words], words):
+            counts[places[context], places[word]] += 1
+    served = np.log10(py.average_predictions(counts))
+    model, facts = py.train(make_documents(texts), head_size, head_pairs)
+    asked = ["w7 v7 a b", "w7 v8 never seen a", "", "b a b a d e"]
+    scores = {r.doc_id: r.score for r in py.score(make_documents(asked), model, facts).collect()}
+    for i, text in enumerate(asked):
+        numbers = [places.get(word, len(places)) for word in [py.END, *py.tokens(text)]]
+        assert scores[i] == pytest.approx(sum(served[u, w] for u, w in zip(numbers, numbers[1:])))
