@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.counting import median_from_counts
+from marquee.operators.dealing import deal_out
 from marquee.operators.sketches import approx_distinct
 from marquee.plans.duckdb_sql import rating_fields, valid_feed_ratings
 from marquee.plans.jobs import Run
@@ -55,10 +56,13 @@ def scan_rating_lines_strict(lines: DataFrame) -> DataFrame:
     return strict_ratings(lines).select(*PARSED_COLUMNS)
 
 
-def latest_rating(rows: DataFrame) -> DataFrame:
-    """One row per (user_id, movie_id): latest ts (null oldest), then greatest rating."""
+def latest_rating(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One row per (user_id, movie_id): latest ts (null oldest), then greatest rating.
+
+    ``n_rows`` is about the number of ``rows``, if counting them is costly.
+    """
     # Dealt out once by pair; numbers as buffers keep both steps in hash aggregates, without sorting.
-    at_time = rows.repartition(*PAIR).groupBy(*PAIR, "ts").agg(F.max("rating").alias("rating"))
+    at_time = deal_out(rows, *PAIR, n_rows=n_rows).groupBy(*PAIR, "ts").agg(F.max("rating").alias("rating"))
     moment = F.coalesce(F.unix_micros("ts"), F.lit(-(1 << 63)))
     best = at_time.groupBy(*PAIR).agg(F.max_by("rating", moment).alias("rating"), F.max("ts").alias("ts"))
     return best.select(*RATING_COLUMNS)
