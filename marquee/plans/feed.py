@@ -71,7 +71,7 @@ def latest_rating(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
 def merge_rating_feed(ratings: DataFrame, lines: DataFrame) -> DataFrame:
     """Stored ratings upserted with the valid feed rows; both compete alike for each pair."""
     feed = parse_rating_lines(lines).select(*RATING_COLUMNS)
-    return latest_rating(ratings.select(*RATING_COLUMNS).unionByName(feed))
+    return latest_rating(ratings.select(*RATING_COLUMNS).unionByName(feed), ratings.count() + lines.count())
 
 
 class RatingsTable(ChangeLogTable):
@@ -85,6 +85,10 @@ class RatingsTable(ChangeLogTable):
         super().__init__(spark, path, latest_rating)
         self.base = BucketedTable(spark, f"{self.path}/base", PAIR)
 
+    def seed(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Start the table from about ``n_rows`` rows."""
+        self.base.commit(latest_rating(rows, n_rows))
+
     def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(*PAIR, F.struct("ts", "rating").alias(name))
@@ -308,10 +312,10 @@ def merge_rating_feed_job(
     table = RatingsTable(spark, table_dir or Run(spark, "merge_rating_feed").path("ratings"))
     feed = parse_rating_lines(t.rating_lines).select(*RATING_COLUMNS)
     if not table.seeded():
-        table.seed(t.film_ratings.select(*RATING_COLUMNS).unionByName(feed))
+        table.seed(t.film_ratings.select(*RATING_COLUMNS).unionByName(feed), t.film_ratings.count() + t.rating_lines.count())
         return table.read()
     batch = table.next_batch()
-    table.append(latest_rating(feed), batch)
+    table.append(latest_rating(feed, t.rating_lines.count()), batch)
     if (batch + 1) % compact_every == 0:
         table.compact()
     return table.read()
