@@ -140,7 +140,7 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
     lower rating) and ``latest_rating`` the one ``latest_rating_per_pair`` keeps.
     """
     # Rows of a pair are brought together once; both aggregates below work on that partitioning.
-    versions = ratings.select(*RATING_COLUMNS).repartition("user_id", "movie_id").distinct()
+    versions = deal_out(ratings.select(*RATING_COLUMNS), *PAIR).distinct()
     packed = F.struct("ts", "rating")
     per_pair = versions.groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_versions"), F.min(packed).alias("_first"), F.max(packed).alias("_last")
