@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import trim_control
 from marquee.operators.counting import rating_totals
+from marquee.operators.dealing import deal_out
 from marquee.plans.band import BAND, cohort_ratings, films_in_genres
 from marquee.plans.duckdb_sql import ctrim, genre_match, is_male
 from marquee.plans.feed import LATEST_RATING_PER_PAIR_SQL, MERGE_RATING_FEED_SQL, latest_rating, merge_rating_feed, quarantine_rating_lines
@@ -24,7 +25,7 @@ def rating_cube(ratings: DataFrame, members: DataFrame, films: DataFrame) -> Dat
     """
     items = F.array_distinct(F.filter(F.split(F.coalesce("genres", F.lit("")), "[|]"), lambda item: item != ""))
     genres = films.select("movie_id", F.when(F.size(items) == 0, F.array(F.lit(""))).otherwise(items).alias("_genres"))
-    per_film = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_total"))
+    per_film = deal_out(ratings.select("user_id", "movie_id", "rating"), "user_id", "movie_id").groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_total"))
     # The null item gathers each film once, for the totals over all genres.
     every = F.concat("_genres", F.array(F.lit(None).cast("string")))
     per_genre = per_film.join(genres, "movie_id").select("user_id", F.explode(every).alias("genre"), "_n", "_total")
