@@ -24,6 +24,12 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in ``folder``."""
+    _, fs, path = _fs(spark, folder)
+    return fs.getContentSummary(path).getLength()
+
+
 def _committed(spark: SparkSession, folder: str) -> str | None:
     """The committed attempt in one batch's folder, the first by name if there are several."""
     jvm, fs, path = _fs(spark, folder)

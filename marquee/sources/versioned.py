@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.batches import batch_committed, committed_batches, write_batch
+from marquee.sources.batches import batch_committed, committed_batches, folder_bytes, write_batch
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -100,6 +100,9 @@ class ChangeLogTable:
     """
 
     _THROUGH = "_through-"
+    # Folding costs a rewrite of the base, so changes gather until they are worth it.
+    BASE_PER_CHANGES = 10
+    MOST_CHANGE_SETS = 1000
 
     def __init__(self, spark: SparkSession, path: str, merge):
         self.spark = spark
@@ -143,6 +146,19 @@ class ChangeLogTable:
     def merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return self.merge(base.unionByName(changes))
 
+    def compact_if_due(self, batch_id: int, every: int) -> None:
+        """After each ``every`` batches, fold the changes in if they have grown to a tenth of the base, or are very many.
+
+        All foldings together then cost a fixed multiple of the changes, however large the base is.
+        """
+        if (batch_id + 1) % every:
+            return
+        base = self.base.current()
+        pending = committed_batches(self.spark, self.changes, self._through(base))
+        changed = sum(folder_bytes(self.spark, folder) for folder in pending.values())
+        if len(pending) >= self.MOST_CHANGE_SETS or changed * self.BASE_PER_CHANGES >= folder_bytes(self.spark, self.base.version_path(base)):
+            self.compact()
+
     def compact(self) -> int:
         """Fold the change sets committed since the last version into a new one; returns the current version."""
         started_from = self.base.current()

@@ -121,8 +121,8 @@ def merge_rating_stream(
 
     The table is seeded from ``ratings`` on first use. Each batch commits its valid rows as a
     change set, so a batch costs what its rows cost; readers see the latest rating per pair over
-    the base and the change sets, and every ``compact_every`` batches the changes are folded into
-    a new base version. A replayed batch rewrites its own change set, and the merge keeps each
+    the base and the change sets. Every ``compact_every`` batches the changes are folded into a new
+    base version if they have grown to a tenth of the base. A replayed batch rewrites its own change set, and the merge keeps each
     pair's latest rating, so replays and restarts change nothing.
     """
     table = ratings_change_log(spark, table_dir)
@@ -131,8 +131,7 @@ def merge_rating_stream(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(valid_ratings(classify_rating_lines(batch)).select(*RATING_COLUMNS), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            table.compact()
+        table.compact_if_due(batch_id, compact_every)
 
     writer = (
         feed_stream(spark, landing_dir, files_per_batch)
@@ -177,8 +176,7 @@ def active_user_stream(
         added = valid_ratings(classify_rating_lines(lines)).groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
         changed = added.join(totals.read(), "user_id", "left")
         totals.append(changed.select("user_id", (F.coalesce("n_ratings", F.lit(0)) + F.col("added")).alias("n_ratings")), batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            totals.compact()
+        totals.compact_if_due(batch_id, compact_every)
 
     return _each_new_line(spark, landing_dir, out_dir, checkpoint_dir, write, files_per_batch, available_now)
 
@@ -229,8 +227,7 @@ def hourly_rating_stream(
             F.greatest("received_at", "received").alias("received_at"),
         )
         totals.append(changed, batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            totals.compact()
+        totals.compact_if_due(batch_id, compact_every)
 
     return _each_new_line(spark, landing_dir, out_dir, checkpoint_dir, write, files_per_batch, available_now)
 

@@ -100,6 +100,24 @@ def test_merge_stream_equals_batch_merge(spark, tmp_path, landing):
     assert_same_rows(table.read().toPandas(), want.toPandas())
 
 
+def test_few_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    stored = spark.range(20_000).selectExpr("id AS user_id", "id * 7919 AS movie_id", "3.5D AS rating", "timestamp_seconds(id * 104729) AS ts")
+    table = fs.ratings_change_log(spark, str(tmp_path / "table"))
+    table.BASE_PER_CHANGES = 1
+    table.seed(stored)
+    for batch, day in enumerate(range(2)):
+        table.append(feed.parse_rating_lines(all_lines(spark, [day])).select(*feed.RATING_COLUMNS), batch)
+        table.compact_if_due(batch, 1)
+    assert table.base.current() == 1
+    assert_same_rows(table.read().toPandas(), feed.merge_rating_feed(stored, all_lines(spark, range(2))).toPandas())
+    table.append(stored.selectExpr("user_id + 50000 AS user_id", "movie_id", "rating", "ts"), 2)
+    table.compact_if_due(2, 2)
+    assert table.base.current() == 1
+    table.append(stored.selectExpr("user_id + 90000 AS user_id", "movie_id", "rating", "ts"), 3)
+    table.compact_if_due(3, 2)
+    assert table.base.current() == 2
+
+
 def test_no_line_is_too_late_or_misled_by_a_future_one(spark, tmp_path, landing):
     """Made-up lines: one dated years ahead, then normal ones, then a folder delivered 59 days late."""
     path, drop = landing
