@@ -14,6 +14,12 @@ def test_partitions_grow_in_number_with_the_table(spark):
     assert sum(r.n for r in sizes) == 4000 and max(r.n for r in sizes) < 150
 
 
+def test_partitions_too_large_for_one_task_stay_apart(spark):
+    rows = spark.range(4000).select((F.col("id") % 2000).alias("key"))
+    parts = [deal_out(rows, "key", per_task=n).select(F.spark_partition_id().alias("part")).distinct().count() for n in (3000, 4000)]
+    assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions")), 1]
+
+
 def test_latest_ratings_of_a_large_table_are_spread(spark):
     ratings = spark.range(5000).select(
         F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"), F.lit(3.0).alias("rating"), F.timestamp_seconds("id").alias("ts")
