@@ -79,9 +79,11 @@ def ingest_rating_lines(
     """
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        classified = classify_rating_lines(lines)
+        # Both tables are written from one pass over the text.
+        classified = classify_rating_lines(lines).persist()
         write_batch(valid_ratings(classified).select(*PARSED_COLUMNS), f"{out_dir}/ratings", batch_id)
         write_batch(malformed_lines(classified), f"{out_dir}/quarantine", batch_id)
+        classified.unpersist()
 
     return _each_new_line(spark, landing_dir, out_dir, checkpoint_dir, write, files_per_batch, available_now)
 
