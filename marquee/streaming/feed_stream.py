@@ -51,16 +51,17 @@ def _each_new_line(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, write: Callable[[DataFrame, int], None],
     files_per_batch: int | None, available_now: bool,
 ):
-    """Call ``write`` with the lines of each batch that no earlier batch has taken, and the batch's number.
+    """Call ``write`` with the classified lines of each batch that no earlier batch has taken, and the batch's number.
 
-    ``write`` may be called again with the same lines and number if the job stopped before it was through.
+    They are kept while ``write`` runs: filters on parsed fields would otherwise split every line again for each field
+    that they name. ``write`` may be called again with the same lines and number if the job stopped before it was through.
     """
     delivered = DeliveredLines(spark, f"{out_dir}/delivered")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
         if delivered.holds(batch_id):
             return
-        lines = delivered.new_lines(batch).persist()
+        lines = classify_rating_lines(delivered.new_lines(batch)).persist()
         write(lines, batch_id)
         delivered.take(lines, batch_id)
         lines.unpersist()
@@ -79,11 +80,8 @@ def ingest_rating_lines(
     """
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        # Both tables are written from one pass over the text.
-        classified = classify_rating_lines(lines).persist()
-        write_batch(valid_ratings(classified).select(*PARSED_COLUMNS), f"{out_dir}/ratings", batch_id)
-        write_batch(malformed_lines(classified), f"{out_dir}/quarantine", batch_id)
-        classified.unpersist()
+        write_batch(valid_ratings(lines).select(*PARSED_COLUMNS), f"{out_dir}/ratings", batch_id)
+        write_batch(malformed_lines(lines), f"{out_dir}/quarantine", batch_id)
 
     return _each_new_line(spark, landing_dir, out_dir, checkpoint_dir, write, files_per_batch, available_now)
 
@@ -175,7 +173,7 @@ def active_user_stream(
     totals = user_totals(spark, out_dir)
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        added = valid_ratings(classify_rating_lines(lines)).groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
+        added = valid_ratings(lines).groupBy("user_id").agg(F.count(F.lit(1)).alias("added"))
         changed = added.join(totals.read(), "user_id", "left")
         totals.append(changed.select("user_id", (F.coalesce("n_ratings", F.lit(0)) + F.col("added")).alias("n_ratings")), batch_id)
         totals.compact_if_due(batch_id, compact_every)
@@ -216,7 +214,7 @@ def hourly_rating_stream(
         if totals.covers(batch_id):
             return
         before = totals.read()
-        timed = valid_ratings(classify_rating_lines(lines)).where(F.col("ts").isNotNull()).withColumn("hour", utc_hour(F.col("ts")))
+        timed = valid_ratings(lines).where(F.col("ts").isNotNull()).withColumn("hour", utc_hour(F.col("ts")))
         late = _final(before)
         write_batch(timed.where(late).select(*PARSED_COLUMNS), f"{out_dir}/late", batch_id)
         added = timed.where(~late).groupBy("hour").agg(

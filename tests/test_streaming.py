@@ -14,6 +14,7 @@ from marquee.plans import feed
 from marquee.sources import batches
 from marquee.sources.delivered import DeliveredLines
 from marquee.sources.tables import FEED_LINES, FILM_RATINGS
+from marquee.sources.versioned import ChangeLogTable
 from marquee.streaming import feed_stream as fs
 from tests.frames import assert_same_rows
 
@@ -198,3 +199,21 @@ def test_final_hours(spark, tmp_path, landing):
     hours = {r.hour: r.n_ratings for r in fs.hourly_from_updates(spark, out, final_only=True).collect()}
     # Of the line 20 days before the first day, of that day, and of the line 20 days before the second.
     assert hours == {T0 - datetime.timedelta(days=20): 1, T0 - datetime.timedelta(hours=1): 5, T0: 2}
+
+
+@pytest.mark.parametrize("job", [fs.hourly_rating_stream])
+def test_counting_splits_no_line_again(spark, tmp_path, landing, monkeypatch, job):
+    path, drop = landing
+    drop([0])
+    plans, append = [], ChangeLogTable.append
+
+    def watched(table, rows, batch_id):
+        if table.path.endswith("/totals"):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(table, rows, batch_id)
+
+    monkeypatch.setattr(ChangeLogTable, "append", watched)
+    job(spark, path, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    # What stands above the kept lines is done again for every table made of them.
+    above, kept = plans[0].split("InMemoryRelation", 1)
+    assert "split(" in kept and "split(" not in above
