@@ -201,7 +201,7 @@ def test_final_hours(spark, tmp_path, landing):
     assert hours == {T0 - datetime.timedelta(days=20): 1, T0 - datetime.timedelta(hours=1): 5, T0: 2}
 
 
-@pytest.mark.parametrize("job", [fs.hourly_rating_stream])
+@pytest.mark.parametrize("job", [fs.hourly_rating_stream, fs.active_user_stream])
 def test_counting_splits_no_line_again(spark, tmp_path, landing, monkeypatch, job):
     path, drop = landing
     drop([0])
